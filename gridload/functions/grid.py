@@ -49,16 +49,14 @@ def clamp_index(index: Column, cells: Column | int) -> Column:
 
 
 def in_box(lon: Column | str, lat: Column | str, left, right, bottom, top) -> Column:
-    """True when the point lies in the closed box; NULL or NaN coordinates are never inside."""
+    """The point lies in the closed box.
+
+    A NULL coordinate gives NULL, which a filter treats as false; NaN sorts
+    above every number in Spark, so it fails the upper bound.  ``between``
+    evaluates each coordinate expression once.
+    """
     lon, lat = _col(lon), _col(lat)
-    return (
-        lon.isNotNull()
-        & lat.isNotNull()
-        & ~F.isnan(lon)
-        & ~F.isnan(lat)
-        & lon.between(_num(left), _num(right))
-        & lat.between(_num(bottom), _num(top))
-    )
+    return lon.between(_num(left), _num(right)) & lat.between(_num(bottom), _num(top))
 
 
 def in_grid_box(lon: Column | str, lat: Column | str, grid: Grid) -> Column:

@@ -28,13 +28,18 @@ def cell_net_flow(trips: DataFrame, grid: Grid, centre_sec: int, window_sec: int
     return agg.withColumn("net", F.col("dropoffs") - F.col("pickups"))
 
 
-def od_pairs(trips: DataFrame, grid: Grid = NYC) -> DataFrame:
-    """Trips with both ends in the box, as (from cell, to cell, passengers)."""
-    return trips.where(
-        in_grid_box("pickup_longitude", "pickup_latitude", grid)
-        & in_grid_box("dropoff_longitude", "dropoff_latitude", grid)
-    ).select(
-        F.col("pickup_datetime"),
+def od_pairs(trips: DataFrame, grid: Grid = NYC, request: Request | None = None) -> DataFrame:
+    """Trips with both ends in the box (and, given a request, pickup in its window) as cell pairs.
+
+    The window test comes first: it is the most selective and the box tests
+    then run on few rows.
+    """
+    cond = in_grid_box("pickup_longitude", "pickup_latitude", grid) & in_grid_box(
+        "dropoff_longitude", "dropoff_latitude", grid
+    )
+    if request is not None:
+        cond = seconds_range("pickup_datetime", request.first_second, request.last_second) & cond
+    return trips.where(cond).select(
         x_index("pickup_longitude", grid).alias("from_x"),
         y_index("pickup_latitude", grid).alias("from_y"),
         x_index("dropoff_longitude", grid).alias("to_x"),
@@ -45,12 +50,7 @@ def od_pairs(trips: DataFrame, grid: Grid = NYC) -> DataFrame:
 
 def od_flow_matrix(trips: DataFrame, grid: Grid = NYC, request: Request | None = None) -> DataFrame:
     """Trips and passengers per (pickup cell, drop-off cell); optionally only pickups in a window."""
-    pairs = od_pairs(trips, grid)
-    if request is not None:
-        pairs = pairs.where(
-            seconds_range("pickup_datetime", request.first_second, request.last_second)
-        )
-    return pairs.groupBy("from_x", "from_y", "to_x", "to_y").agg(
+    return od_pairs(trips, grid, request).groupBy("from_x", "from_y", "to_x", "to_y").agg(
         F.count("*").alias("trips"),
         F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("bigint").alias("passengers"),
     )

@@ -29,13 +29,14 @@ def end_columns(action: Action | str) -> tuple[str, str, str]:
 def seconds_range(ts: Column | str, first_second: int, last_second: int) -> Column:
     """True when ``ts`` cut to whole seconds lies in [first_second, last_second].
 
-    Written as ``first <= ts < last + 1 s`` on timestamp literals of the
-    column's own zone-less type, which Parquet can use to skip row groups.
+    Written as ``first <= ts <= last + 0.999999 s`` (timestamps hold
+    microseconds) on literals of the column's own zone-less type, which
+    Parquet can use to skip row groups; ``between`` reads ``ts`` once.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
     lo = F.lit(utc_text(first_second)).cast("timestamp_ntz")
-    hi = F.lit(utc_text(last_second + 1)).cast("timestamp_ntz")
-    return (ts >= lo) & (ts < hi)
+    hi = F.lit(utc_text(last_second) + ".999999").cast("timestamp_ntz")
+    return ts.between(lo, hi)
 
 
 def within_window(trips: DataFrame, request: Request) -> DataFrame:
