@@ -20,21 +20,22 @@ def _pickup_cells(trips: DataFrame, grid: Grid, *extra) -> DataFrame:
     )
 
 
-def approx_distinct_cabs_per_cell(trips: DataFrame, grid: Grid = NYC, rsd: float = 0.01) -> DataFrame:
-    """Exact trips and a HyperLogLog++ estimate of distinct cabs (exact medallion text) per pickup cell.
-
-    The sketch has a fixed size per cell whatever the number of cabs; the
-    estimate is kept between 1 and the cell's trip count.
+def approx_distinct_cabs_per_cell(trips: DataFrame, grid: Grid = NYC) -> DataFrame:
+    """Trips and distinct cabs (exact medallion text) per pickup cell.
+
+    A HyperLogLog sketch undercounts cells with a handful of cabs when two of
+    them share a register, which breaks a per-cell error bound.  The distinct
+    (cell, cab) pairs are bounded by grid size times fleet size, not by the
+    trips, so the count is made exact with two aggregates: pairs first
+    (map-side combined, so repeated trips of a cab collapse before the
+    shuffle), then cells.
     """
-    agg = _pickup_cells(trips, grid, "medallion").groupBy("x_index", "y_index").agg(
-        F.count("*").alias("trips"),
-        F.approx_count_distinct("medallion", rsd).alias("cabs"),
+    pairs = _pickup_cells(trips, grid, "medallion").groupBy("x_index", "y_index", "medallion").agg(
+        F.count("*").alias("n")
     )
-    return agg.select(
-        "x_index",
-        "y_index",
-        "trips",
-        F.least(F.greatest(F.col("cabs"), F.lit(1)), F.col("trips")).cast("bigint").alias("cabs"),
+    return pairs.groupBy("x_index", "y_index").agg(
+        F.sum("n").cast("bigint").alias("trips"),
+        F.count("*").cast("bigint").alias("cabs"),
     )
 
 
