@@ -7,9 +7,10 @@ partition overwrite, so a file appears whole at job commit or not at all, and
 offering it again replaces it with the same rows instead of adding them.
 
 ``merge_hourly_load`` keeps hourly passenger sums per action and cell in
-numbered snapshots: ``hourly/v=<n>`` with the sums and ``files/v=<n>`` with
-the files they include.  Each merge writes a complete new snapshot: the
-merged sums first, then the list of processed files.  A snapshot counts only
+numbered snapshots: ``hourly/v=<n>/attempt=<id>`` with the sums and
+``files/v=<n>/attempt=<id>`` with the files they include.  Each merge writes a
+complete new snapshot under a fresh attempt id: the merged sums first, then
+the list of processed files; nothing is overwritten or deleted.  A snapshot counts only
 once its file list is committed, so a merge that stops half-way leaves the
 previous snapshot current, and running it again neither loses nor doubles a
 file.
@@ -17,6 +18,8 @@ file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -72,27 +75,35 @@ def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*TRIP_COLUMNS)
 
 
-def _current_version(spark: SparkSession, table_path: str) -> int | None:
+def _current(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """(number, attempt) of the current snapshot: the highest one whose file list is committed."""
     files = _read_or_none(spark, f"{table_path}/files")
     if files is None:
         return None
-    row = files.agg(F.max("v")).first()
-    return None if row[0] is None else int(row[0])
+    row = files.groupBy("v", "attempt").count().orderBy(F.desc("v"), "attempt").first()
+    return None if row is None else (int(row["v"]), str(row["attempt"]))
+
+
+def _current_version(spark: SparkSession, table_path: str) -> int | None:
+    current = _current(spark, table_path)
+    return None if current is None else current[0]
 
 
 def read_hourly_load(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current hourly load snapshot, or None before the first merge."""
-    v = _current_version(spark, table_path)
-    if v is None:
+    current = _current(spark, table_path)
+    if current is None:
         return None
-    return spark.read.parquet(f"{table_path}/hourly/v={v}")
+    v, attempt = current
+    return spark.read.parquet(f"{table_path}/hourly/v={v}/attempt={attempt}")
 
 
 def processed_files(spark: SparkSession, table_path: str) -> DataFrame:
-    v = _current_version(spark, table_path)
-    if v is None:
+    current = _current(spark, table_path)
+    if current is None:
         return spark.createDataFrame([], "source_file string")
-    return spark.read.parquet(f"{table_path}/files/v={v}").select("source_file")
+    v, attempt = current
+    return spark.read.parquet(f"{table_path}/files/v={v}/attempt={attempt}").select("source_file")
 
 
 def merge_hourly_load(raw_batch: DataFrame, table_path: str, grid: Grid = NYC) -> int:
@@ -111,8 +122,9 @@ def merge_hourly_load(raw_batch: DataFrame, table_path: str, grid: Grid = NYC) -
         F.sum("passengers").cast("bigint").alias("passengers"),
     )
     target = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/hourly/v={target}")
-    done.unionByName(new_files).distinct().write.mode("overwrite").parquet(
-        f"{table_path}/files/v={target}"
+    attempt = uuid.uuid4().hex
+    merged.write.parquet(f"{table_path}/hourly/v={target}/attempt={attempt}")
+    done.unionByName(new_files).distinct().write.parquet(
+        f"{table_path}/files/v={target}/attempt={attempt}"
     )
     return target

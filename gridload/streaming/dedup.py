@@ -7,8 +7,8 @@ streaming query).  In update mode it emits every id touched by a batch; an id
 is new when its first and last batch are the same one, and only new ids
 reach the sink.  The feed arrives in ``received_at`` order, so the first batch
 that sees an id holds its earliest copy.  The sink writes one folder per
-micro-batch id, so replaying a batch after a restart overwrites its own
-output.
+micro-batch id and attempt, and readers take one attempt per batch, so a
+batch replayed after a restart is not counted twice.
 """
 
 from __future__ import annotations

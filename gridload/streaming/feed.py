@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.utils import AnalysisException
 
 from gridload.functions.grid import in_grid_box, x_index, y_index
 from gridload.functions.parsing import trimmed
@@ -48,22 +51,36 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def batch_writer(path: str, mode: str = "overwrite"):
-    """foreachBatch function writing each micro-batch to ``path/batch=<id>``.
+def batch_writer(path: str):
+    """foreachBatch function writing each micro-batch to ``path/batch=<id>/attempt=<uuid>``.
 
-    Writing a batch again (after a restart replays it) replaces the same
-    folder, so the sink is idempotent per batch.
+    A micro-batch replayed after a restart is written again as a new attempt
+    with the same rows; readers take one committed attempt per batch, so the
+    sink is idempotent per batch and never deletes anything.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode(mode).parquet(f"{path}/batch={batch_id}")
+        df.write.parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
+def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    first = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(first), ["batch", "attempt"])
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batches written by ``batch_writer`` (empty when none were written)."""
+    """All batches written by ``batch_writer``, one attempt each (empty when none were written)."""
     try:
-        return spark.read.parquet(path).drop("batch")
-    except Exception:
+        df = spark.read.parquet(path)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
+    return _one_attempt_per_batch(df).drop("batch", "attempt")
+
+
+def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the latest batch written by ``batch_writer`` (one attempt)."""
+    df = spark.read.parquet(path)
+    latest = df.agg(F.max("batch")).first()[0]
+    return _one_attempt_per_batch(df.where(F.col("batch") == latest)).drop("batch", "attempt")

@@ -4,7 +4,8 @@ Stateless steps first (event type, point in the map, time in the window),
 then the stream keeps each event_id once (``dropDuplicates``; only events in
 the window enter that state, so the window bounds it) and sums per action and
 cell.  The grid bounds the aggregate, so the query runs in complete mode and
-each micro-batch overwrites one snapshot of at most two rows per cell.
+each micro-batch writes one complete snapshot of at most two rows per cell;
+readers take the latest.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridload.model import NYC, Grid, Request
 from gridload.operators.trips import seconds_range
-from gridload.streaming.feed import located_events, run_to_end
+from gridload.streaming.feed import batch_writer, located_events, read_latest_batch, run_to_end
 
 
 def live_load_factors(events: DataFrame, grid: Grid, request: Request) -> DataFrame:
@@ -38,12 +39,13 @@ def run_live_load_factors(
 
     request = request or DEFAULT_REQUEST
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(snapshot_path)
-
-    writer = live_load_factors(events, grid, request).writeStream.outputMode("complete").foreachBatch(write)
+    writer = (
+        live_load_factors(events, grid, request)
+        .writeStream.outputMode("complete")
+        .foreachBatch(batch_writer(snapshot_path))
+    )
     run_to_end(writer, checkpoint)
 
 
 def read_live_load_factors(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.parquet(snapshot_path).select("action", "x_index", "y_index", "events", "value")
+    return read_latest_batch(spark, snapshot_path).select("action", "x_index", "y_index", "events", "value")

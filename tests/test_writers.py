@@ -36,8 +36,10 @@ def test_hourly_merge_equals_history_and_resumes(spark, sf0001):
     # An interrupted merge: the sums of the next snapshot were written, its file list was not.
     v = tables.merge_hourly_load(raw.where(F.col("source_file").isin(names)), path)
     files_dir = f"{path}/files/v={v}"
-    for name in os.listdir(files_dir):
-        os.remove(os.path.join(files_dir, name))
+    for attempt in os.listdir(files_dir):
+        for name in os.listdir(os.path.join(files_dir, attempt)):
+            os.remove(os.path.join(files_dir, attempt, name))
+        os.rmdir(os.path.join(files_dir, attempt))
     os.rmdir(files_dir)
     tables.merge_hourly_load(raw.where(F.col("source_file").isin(names)), path)
     tables.merge_hourly_load(raw.where(F.col("source_file").isin(half)), path)
