@@ -60,12 +60,12 @@ class Grid:
         return self.width * self.height
 
 
-# The app's map grid (west, east, south, north edge in degrees; 148 x 90 cells)
+# The default map grid (west, east, south, north edge in degrees; 148 x 90 cells)
 # and its wider alternative (160 x 86 cells).
 NYC = Grid(-74.178101, -73.711999, 40.697899, 40.909601, 148, 90)
 NYC_WIDE = Grid(-74.900001, -72.699999, 40.279999, 41.174001, 160, 86)
 
-# The app's canvas size in pixels (width, height).
+# The default map canvas size in pixels (width, height).
 CANVAS_WIDTH = 1480
 CANVAS_HEIGHT = 890
 
@@ -100,7 +100,7 @@ class Request:
         return self.centre_sec + self.half
 
 
-# The app's default request: pickups around 2013-01-04 12:00:00 UTC, four days wide.
+# The default request: pickups around 2013-01-04 12:00:00 UTC, four days wide.
 DEFAULT_REQUEST = Request(Action.PICKUP, 1357300800, 345600)
 
 

@@ -1,8 +1,8 @@
-"""The load-factor jobs of the app and their building blocks, over a folder of tables.
+"""The load-factor jobs and their building blocks, over a folder of tables.
 
 Every job reads the raw ``trip_records`` table, types it with the lenient
 readers and runs one operator chain; all of them return a lazy DataFrame.
-The defaults are the app's: the ``NYC`` grid and the request for pickups
+The defaults are the ``NYC`` grid and the request for pickups
 around 2013-01-04 12:00:00 UTC with a window of 345,600 seconds.
 """
 
@@ -68,7 +68,7 @@ def load_factor_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_factors_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pickup load as the app's JSON response document."""
+    """The pickup load as the JSON response document of the load service."""
     return load_factors_document(pickup_load_factors(spark, tables_dir), NYC.width, NYC.height)
 
 

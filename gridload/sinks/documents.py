@@ -1,4 +1,4 @@
-"""The app's JSON response document, built as a Spark column.
+"""The load service's JSON response document, built as a Spark column.
 
 ``{"gridWidth":W,"gridHeight":H,"loadFactorList":[{"xindex":X,"yindex":Y,"value":V},...]}``
 with the list sorted by xindex, then yindex.  The list holds at most one entry
@@ -25,7 +25,7 @@ def load_factor_entries(x: str = "x_index", y: str = "y_index", v: str = "value"
 
 
 def document_json(width: Column, height: Column, entries: Column) -> Column:
-    """Compact JSON text of the response object, keys in the app's order."""
+    """Compact JSON text of the response object, keys in the document's fixed order."""
     entries = F.coalesce(entries, F.array().cast(f"array<{_ENTRY}>"))
     return F.to_json(
         F.struct(
