@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.llm import archive, exactdedup, mixing, outliers, sentencepieces, toxicity
+from gridload.llm import archive, exactdedup, minhash, mixing, outliers, sentencepieces, toxicity
 from gridload.llm.staging import materialise
 from gridload.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score")).select(
         "*", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group of near duplicates it belongs to."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
