@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.llm import archive, exactdedup, minhash, mixing, outliers, sentencepieces, toxicity
+from gridload.llm import archive, chatrepair, exactdedup, minhash, mixing, outliers, personaldata, sentencepieces, tokencounts, toxicity
 from gridload.llm.staging import materialise
 from gridload.sources.tables import read_table
 
@@ -100,3 +100,26 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group of near duplicates it belongs to."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document under unigram scores for the 32k piece vocabulary."""
+    return tokencounts.counted_documents(read_table(spark, tables_dir, "documents"), tokencounts.zipf_scores(piece_model()))
+
+
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of every conversation in its repaired role, rendered for training."""
+    return chatrepair.repaired_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of plain forms, and all spans as text."""
+    found = personaldata.documents_with_personal_data(read_table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda span: span["plain"])
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
+    count = lambda kind: F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personaldata.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
