@@ -20,19 +20,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     star = _tidy(edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")))
     star = materialise(star, "component-edges")
-    before = None
     for _ in range(MAX_ROUNDS):
+        if _is_settled(star):
+            roots = star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return star.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
         both = star.union(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _hang(both, F.col("b") > F.col("a"))
         star = materialise(_hang(large, F.lit(True)), "component-edges")
-        now = star.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == before:
-            roots = star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            return star.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
-        before = now
     raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
 
 
+def _is_settled(star: DataFrame) -> bool:
+    """Whether every node hangs on one other, which hangs on none."""
+    hanging = star.select(F.col("a").alias("b"))
+    deeper = star.join(hanging, "b", "left_semi").select("a")
+    torn = star.groupBy("a").count().where("count > 1").select("a")
+    return deeper.union(torn).isEmpty()
+
+
 def _tidy(edges: DataFrame) -> DataFrame:
     """Distinct edges from the larger to the smaller node."""
     return (

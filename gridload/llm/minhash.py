@@ -37,6 +37,9 @@ BLOCK_SHINGLES = 1_500_000
 #: Bytes of text hashed at a time; a longer document is hashed alone.
 CHUNK_BYTES = 2_000_000
 
+#: Shingles under all hash functions at a time; keeps the values in a processor's cache.
+SHINGLES_AT_ONCE = 1_024
+
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -102,15 +105,17 @@ def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def band_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per band of the set's min-max signature."""
-    low, high = np.empty(len(factors), np.uint32), np.empty(len(factors), np.uint32)
-    base = (shingles >> np.uint64(32)).astype(np.uint32)
-    other = shingles.astype(np.uint32) | np.uint32(1)
-    for i, factor in enumerate(factors):
-        values = base * factor
-        values ^= values >> np.uint32(15)
-        values *= other
-        low[i], high[i] = values.min(), values.max()
+    """One 64-bit hash per band of the set's min-max signature.
+
+    Hash function i orders the shingles by ``high half * factor i + low half``.
+    """
+    low, high = np.full(len(factors), 2**32 - 1, np.uint32), np.zeros(len(factors), np.uint32)
+    for at in range(0, len(shingles), SHINGLES_AT_ONCE):
+        part = shingles[at : at + SHINGLES_AT_ONCE]
+        values = factors[:, None] * (part >> np.uint64(32)).astype(np.uint32)
+        values += part.astype(np.uint32)
+        np.minimum(low, values.min(axis=1), out=low)
+        np.maximum(high, values.max(axis=1), out=high)
     rows = np.concatenate([low, high])[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
     bands = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(BAND_ROWS):
@@ -119,9 +124,9 @@ def band_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def signature_factors() -> np.ndarray:
-    """Odd multipliers of the hash functions; half as many as there are signature rows."""
+    """The factors of the hash functions; half as many as there are signature rows."""
     count = -(-BANDS * BAND_ROWS // 2)
-    return mixed(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    return mixed(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32)
 
 
 def signatures(texts: DataFrame) -> DataFrame:
