@@ -81,12 +81,15 @@ class Lexicon:
                 self.reach[node] = max(self.reach[node], allowed)
             (self.stem_weight if stem else self.word_weight)[node] = weight
             self.edits[node] = max(self.edits[node], allowed)
+        self.numbers: dict[tuple, int] = {}
+        self.states: list[tuple[tuple, float]] = []
+        self.moves: list[dict[str, int]] = []
         self.start = self._state({0: 0}, 0.0)
-        self.steps: dict[tuple, tuple] = {}
-        self.remembered: dict[str, float] = {}
+        self.seen: set[str] = set()
+        self.matches: dict[str, float] = {}
 
-    def _state(self, nodes: dict[int, int], stem: float) -> tuple:
-        """Close the set under leaving out letters of terms."""
+    def _state(self, nodes: dict[int, int], stem: float) -> int:
+        """The number of a state, whose set is closed under leaving out letters of terms."""
         queue = list(nodes)
         for node in queue:
             for child in self.children[node].values():
@@ -94,10 +97,15 @@ class Lexicon:
                 if edits <= self.reach[child] and edits < nodes.get(child, 9):
                     nodes[child] = edits
                     queue.append(child)
-        return tuple(sorted(nodes.items())), stem
-
-    def _step(self, state: tuple, letter: str) -> tuple:
-        nodes, stem = state
+        state = tuple(sorted(nodes.items())), stem
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.moves.append({})
+        return self.numbers[state]
+
+    def _step(self, state: int, letter: str) -> int:
+        nodes, stem = self.states[state]
         after: dict[int, int] = {}
 
         def reach(node: int, edits: int) -> None:
@@ -112,27 +120,30 @@ class Lexicon:
                 reach(child, edits + (other != letter))
         return self._state(after, stem)
 
-    def weight(self, word: str) -> float:
-        found = self.remembered.get(word)
-        if found is None:
-            found = self._read(letters(word))
-            if len(self.remembered) >= MAX_REMEMBERED:
-                self.remembered.clear()
-            self.remembered[word] = found
-        return found
+    def found(self, words: set[str]) -> set[str]:
+        """Those of the words that match a term; ``matches`` has their weights."""
+        unseen = words - self.seen
+        if unseen:
+            if len(self.seen) > MAX_REMEMBERED:
+                self.seen.clear()
+                unseen = words
+            for word in unseen:
+                if weight := self._read(letters(word)):
+                    self.matches[word] = weight
+            self.seen |= unseen
+        return words & self.matches.keys()
 
     def _read(self, word: str) -> float:
-        state = self.start
+        state, moves = self.start, self.moves
         for letter in word:
-            key = (state, letter)
-            after = self.steps.get(key)
+            after = moves[state].get(letter)
             if after is None:
-                after = self.steps[key] = self._step(state, letter)
+                after = moves[state][letter] = self._step(state, letter)
             state = after
-            if not state[0]:
-                return state[1]
-        ends = [self.word_weight[n] * EDIT_FACTOR**e for n, e in state[0] if e <= self.edits[n]]
-        return max([state[1], *ends])
+            if not self.states[state][0]:
+                break
+        nodes, stem = self.states[state]
+        return max([stem, *(self.word_weight[n] * EDIT_FACTOR**e for n, e in nodes if e <= self.edits[n])])
 
 
 def quoted(words: list[str], at: int) -> bool:
@@ -147,11 +158,11 @@ def quoted(words: list[str], at: int) -> bool:
 def hit_features(text: str, lexicon: Lexicon) -> list[float]:
     """Total weight of the hits, their weight per hundred words, and the share of different ones."""
     words = text.lower().split()
-    weights = list(map(lexicon.weight, words))
-    hits = {}
+    found = lexicon.found(set(words))
+    hits: dict[str, float] = {}
     total = 0.0
-    for at in np.flatnonzero(weights) if any(weights) else ():
-        weight = weights[at] * (QUOTED_FACTOR if quoted(words, at) else 1.0)
+    for at in (i for i, word in enumerate(words) if word in found) if found else ():
+        weight = lexicon.matches[words[at]] * (QUOTED_FACTOR if quoted(words, at) else 1.0)
         total += weight
         hits[words[at]] = max(hits.get(words[at], 0.0), weight)
     return [np.log1p(total), np.log1p(100 * total / (len(words) + 20)), np.log1p(sum(hits.values()))]
