@@ -45,6 +45,12 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
+def truncated(ts: Column | str, seconds: int) -> Column:
+    """A zone-less timestamp cut to a multiple of ``seconds`` since 1970, whatever the session's time zone."""
+    whole = (F.floor(epoch_seconds(ts) / seconds) * seconds).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=whole)
+
+
 def trimmed(text: Column | str) -> Column:
     """Text without leading and trailing white space."""
     return F.regexp_replace(_col(text), r"^\s+|\s+$", "")

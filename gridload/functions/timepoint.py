@@ -15,30 +15,17 @@ from pyspark.sql import functions as F
 TIME_POINT_PATTERN = r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})"
 
 
-def _days_from_civil(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a valid proleptic Gregorian date (month 1-12)."""
-    y = year - F.when(month <= 2, 1).otherwise(0)
-    era = F.floor(y / 400)
-    yoe = y - era * 400
-    mp = (month + 9) % 12
-    doy = F.floor((153 * mp + 2) / 5) + day - 1
-    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
-    return era * 146097 + doe - 719468
-
-
 def parse_time_point(text: Column | str) -> Column:
     """Epoch seconds (BIGINT) of the first date-time in ``text``; NULL without one."""
     text = F.col(text) if isinstance(text, str) else text
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_POINT_PATTERN, i).try_cast("bigint")
+        return F.regexp_extract(text, TIME_POINT_PATTERN, i).try_cast("int")
 
     year, month, day, hour, minute, second = (part(i) for i in range(1, 7))
     year = F.when(year < 100, year + 1900).otherwise(year)
-    months = year * 12 + (month - 1)
-    norm_year = F.floor(months / 12)
-    norm_month = months - norm_year * 12 + 1
-    days = _days_from_civil(norm_year, norm_month, F.lit(1)) + (day - 1)
+    first_of_month = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1)
+    days = F.datediff(F.date_add(first_of_month, day - 1), F.lit("1970-01-01").cast("date")).cast("bigint")
     seconds = days * 86400 + hour * 3600 + minute * 60 + second
     matched = F.regexp_extract(text, TIME_POINT_PATTERN, 0) != ""
     return F.when(matched, seconds.cast("bigint"))

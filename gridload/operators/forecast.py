@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.functions.parsing import truncated
+
 PROFILE_KEYS = ["day_of_week", "hour"]
 
 
@@ -66,7 +68,7 @@ def forecast(profile: DataFrame, start, hours: int = 168) -> DataFrame:
     """
     start_col = start if isinstance(start, F.Column) else F.lit(start).cast("timestamp_ntz")
     horizon = profile.sparkSession.range(hours).select(
-        (F.date_trunc("hour", start_col).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int")))
+        (truncated(start_col, 3600) + F.make_dt_interval(F.lit(0), F.col("id").cast("int")))
         .alias("hour_start")
     ).select("hour_start", _weekday("hour_start").alias("day_of_week"), F.hour("hour_start").cast("int").alias("hour"))
     return profile.join(F.broadcast(horizon), PROFILE_KEYS).select(

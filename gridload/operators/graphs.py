@@ -84,6 +84,8 @@ def hotspot_regions(load: DataFrame, threshold: int = 10, max_iterations: int =
         labels = jump.select("x", "y", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"regions did not settle in {max_iterations} rounds")
     regions = labels.groupBy("label").agg(
         F.count("*").alias("region_cells")
     ).join(
@@ -168,6 +170,8 @@ def flow_rank(
                 break
         else:
             scores = new
+    else:
+        raise RuntimeError(f"scores did not settle in {max_iterations} rounds")
     return scores.select(
         F.col("n.x").alias("x_index"), F.col("n.y").alias("y_index"), F.col("score")
     )

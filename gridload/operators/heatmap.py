@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from gridload.functions.grid import clamp_index
 from gridload.model import CANVAS_HEIGHT, CANVAS_WIDTH, NYC, Grid
 
-# Largest grid whose folded load table is broadcast to the dense grid (rows).
-BROADCAST_CELLS_LIMIT = 2_000_000
 
 
 def max_load(load: DataFrame) -> DataFrame:
@@ -65,8 +63,6 @@ def all_cells(spark: SparkSession, grid: Grid) -> DataFrame:
 def dense_grid(load: DataFrame, grid: Grid = NYC) -> DataFrame:
     """One row per grid cell with its load, 0 where none; upper-edge rows fold in, keeping the total."""
     folded = fold_edges(load, grid)
-    if grid.cells <= BROADCAST_CELLS_LIMIT:
-        folded = F.broadcast(folded)
     return (
         all_cells(load.sparkSession, grid)
         .join(folded, ["x_index", "y_index"], "left")

@@ -2,17 +2,11 @@
 
 Answering many requests in one pass is a range join: each trip end counts for
 every request whose window holds its time and whose grid box holds its point.
-Instead of comparing every trip with every request, both sides are keyed by
-buckets and joined on equal keys; the exact window and box tests then run on
-the matched pairs only:
-
-* time: requests are exploded into the hours their window touches, trip ends
-  carry the hour of their time;
-* space: grids are exploded into the whole-degree tiles their box touches,
-  trip ends carry the tile of their point.
-
-Trip ends are first collapsed to (action, second, point) with summed
-passengers, so exact repeats cost one row.
+Both sides are keyed by time buckets and joined on equal keys; the exact tests
+run on matched pairs only.  Buckets come in a few sizes, and a request uses the
+smallest that covers its window in a handful, so a window of any width costs a
+few rows.  Trip ends are summed after the join, when only those that some
+request asks about are left.
 """
 
 from __future__ import annotations
@@ -26,7 +20,10 @@ from gridload.functions.timepoint import parse_time_point
 from gridload.operators.trips import endpoints
 from gridload.sinks.documents import document_json, load_factor_entries
 
-HOUR = 3600
+#: Bucket sizes in seconds as powers of two: about an hour, 1.5 days and 48 days; beyond, one bucket holds all.
+BUCKET_BITS = (12, 17, 22)
+MOST_BUCKETS = 16
+LONGEST = 2**62
 
 
 def validate_grids(grids: DataFrame) -> DataFrame:
@@ -93,53 +90,46 @@ def validate_requests(requests: DataFrame, grids: DataFrame) -> DataFrame:
 
 
 def _tile(v: Column) -> Column:
-    return F.floor(v).cast("int")
+    return F.floor(v)
 
 
-def _tiles(lo: str, hi: str) -> Column:
-    return F.sequence(_tile(F.col(lo)), _tile(F.col(hi)))
+def _bucket(second: Column, bits: Column) -> Column:
+    """The bucket of a time, shifting by a power of two; with bits beyond the sizes all times share bucket 0."""
+    found = F.lit(0).cast("bigint")
+    for size in BUCKET_BITS:
+        found = F.when(bits == size, F.shiftright(second, size)).otherwise(found)
+    return found
 
 
-def trip_end_points(trips: DataFrame) -> DataFrame:
-    """Trip ends with a valid time and point, collapsed to (action, second, point) with summed passengers."""
-    ends = endpoints(trips).where(
-        F.col("event_time").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull()
-    )
-    return ends.groupBy(
-        "action", epoch_seconds("event_time").alias("second"), "lon", "lat"
-    ).agg(
-        F.count("*").alias("trips"),
-        F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("passengers"),
-    )
+def _tiles(lo: str, hi: str) -> Column:
+    return F.sequence(_tile(F.col(lo)), _tile(F.col(hi)))
 
 
 def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) -> DataFrame:
     """Passengers per (request, cell) for every valid request, in one pass over the trips."""
     ok = validate_requests(requests, grids).where(F.col("reason").isNull())
-    reqs = ok.join(valid_grids(grids), "grid_name").select(
-        "request_id",
-        "action",
-        (F.col("centre_sec") - F.floor(F.col("window_in_sec") / 2)).cast("bigint").alias("lo"),
-        (F.col("centre_sec") + F.floor(F.col("window_in_sec") / 2)).cast("bigint").alias("hi"),
-        "min_lon", "max_lon", "min_lat", "max_lat", "cell_width", "cell_height",
-    )
-    keyed_reqs = reqs.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("lo") / HOUR), F.floor(F.col("hi") / HOUR))).alias("hour"),
-    ).select(
-        "*",
-        F.explode(_tiles("min_lon", "max_lon")).alias("tile_x"),
-    ).select(
-        "*",
-        F.explode(_tiles("min_lat", "max_lat")).alias("tile_y"),
+    half = F.least(F.shiftright("window_in_sec", 1), F.lit(LONGEST))
+    centre = F.greatest(F.least("centre_sec", F.lit(LONGEST)), F.lit(-LONGEST))
+    bits = F.lit(63)
+    for size in reversed(BUCKET_BITS):
+        bits = F.when(F.col("window_in_sec") <= MOST_BUCKETS * 2**size, size).otherwise(bits)
+    keyed_reqs = (
+        ok.join(valid_grids(grids), "grid_name")
+        .select(
+            "request_id", "action", (centre - half).alias("lo"), (centre + half).alias("hi"), bits.alias("bits"),
+            "min_lon", "max_lon", "min_lat", "max_lat", "cell_width", "cell_height",
+        )
+        .withColumn("bucket", F.explode(F.sequence(_bucket(F.col("lo"), F.col("bits")), _bucket(F.col("hi"), F.col("bits")))))
     )
-    points = trip_end_points(trips).select(
-        "*",
-        F.floor(F.col("second") / HOUR).alias("hour"),
-        _tile(F.col("lon")).alias("tile_x"),
-        _tile(F.col("lat")).alias("tile_y"),
+    sizes = F.array(*map(F.lit, (*BUCKET_BITS, 63)))
+    points = (
+        endpoints(trips)
+        .where(F.col("event_time").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull())
+        .select("action", epoch_seconds("event_time").alias("second"), "lon", "lat", "passengers")
+        .withColumn("bits", F.explode(sizes))
+        .withColumn("bucket", _bucket(F.col("second"), F.col("bits")))
     )
-    matched = points.join(keyed_reqs, ["action", "hour", "tile_x", "tile_y"]).where(
+    matched = points.join(keyed_reqs, ["action", "bits", "bucket"]).where(
         F.col("second").between(F.col("lo"), F.col("hi"))
         & F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
         & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
@@ -152,7 +142,7 @@ def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) ->
             "passengers",
         )
         .groupBy("request_id", "x_index", "y_index")
-        .agg(F.sum("passengers").cast("bigint").alias("value"))
+        .agg(F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("value"))
     )
 
 

@@ -1,9 +1,8 @@
 """Live-feed jobs over a folder of tables: the ``trip_events`` table replayed as the feed.
 
-Each job streams the feed into its own fresh output and checkpoint folders,
-runs until the available input is consumed, and returns the output table.
-Window jobs consume the feed, then close it (``close_feed``) and resume from
-their checkpoint so every remaining window is emitted; sessions and trips are stated over the landed, deduplicated events.
+Each job streams the feed into fresh output and checkpoint folders, runs until
+the available input is consumed, and returns the output table.  Sessions and
+trips are stated over the landed events, each of which is there once.
 """
 
 from __future__ import annotations
@@ -13,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridload.model import NYC
 from gridload.plans.core import PICKUP
 from gridload.session import fresh_dir
-from gridload.streaming import cabs, dedup, load, windows
-from gridload.streaming.feed import batch_writer, read_batches, read_event_feed, run_to_end
-
-FEED_FILE = "trip_events.parquet"
+from gridload.sources.tables import table_path
+from gridload.streaming import cabs, dedup, load
+from gridload.streaming.feed import read_event_feed
+from gridload.streaming.windows import WindowLoad
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_event_feed(spark, tables_dir, FEED_FILE)
+    return read_event_feed(spark, table_path(tables_dir, "trip_events"))
 
 
 def landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,66 +30,37 @@ def landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_load_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup and drop-off sums of the request window, kept up to date by the feed."""
     out = fresh_dir(spark, "live-load")
     load.run_live_load_factors(_feed(spark, tables_dir), out, fresh_dir(spark, "live-load-checkpoint"), NYC, PICKUP)
     return load.read_live_load_factors(spark, out)
 
 
-_LOAD_SCHEMA = (
-    "window_start timestamp_ntz, window_end timestamp_ntz, action string, x_index int, "
-    "y_index int, events bigint, passengers bigint"
-)
-_TOP_SCHEMA = (
-    "window_start timestamp_ntz, action string, x_index int, y_index int, passengers bigint, "
-    "events bigint, share double"
-)
-
-
-def _window_job(spark: SparkSession, tables_dir: str, size: int, slide: int) -> tuple[str, str]:
-    control = fresh_dir(spark, "feed-control")
-    windows.open_control(spark, control)
-    out, top = fresh_dir(spark, "window-load"), fresh_dir(spark, "window-top")
-    checkpoint = fresh_dir(spark, "window-checkpoint")
-
-    def run() -> None:
-        windows.run_window_load(
-            _feed(spark, tables_dir), out, checkpoint, size, slide, 60, top,
-            control=windows.read_control(spark, control),
-        )
-
-    run()
-    windows.close_feed(spark, control)
-    run()
-    return out, top
+def _closed_windows(spark: SparkSession, tables_dir: str, size: int, slide: int) -> WindowLoad:
+    job = WindowLoad(fresh_dir(spark, "window-load"), size, slide)
+    job.run(_feed(spark, tables_dir))
+    job.close_feed(spark)
+    return job
 
 
 def tumbling_cell_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, _ = _window_job(spark, tables_dir, 15, 15)
-    return read_batches(spark, out, _LOAD_SCHEMA).select(*[c.split()[0] for c in _LOAD_SCHEMA.split(", ")])
+    """Load per quarter of an hour, action and cell."""
+    return _closed_windows(spark, tables_dir, 15, 15).load(spark)
 
 
 def sliding_cell_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, _ = _window_job(spark, tables_dir, 60, 15)
-    return read_batches(spark, out, _LOAD_SCHEMA).select(*[c.split()[0] for c in _LOAD_SCHEMA.split(", ")])
+    """Load per hour, starting every quarter of an hour, per action and cell."""
+    return _closed_windows(spark, tables_dir, 60, 15).load(spark)
 
 
 def window_top_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, top = _window_job(spark, tables_dir, 15, 15)
-    return read_batches(spark, top, _TOP_SCHEMA).select(*[c.split()[0] for c in _TOP_SCHEMA.split(", ")])
+    """The busiest cell of every quarter of an hour and action."""
+    return _closed_windows(spark, tables_dir, 15, 15).top(spark)
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the events left out of the window counts for lateness to their own table."""
-    out = fresh_dir(spark, "late-events")
-    stream = windows.late_events(dedup.first_copies(_feed(spark, tables_dir)))
-    writer = stream.writeStream.outputMode("update").foreachBatch(batch_writer(out))
-    run_to_end(writer, fresh_dir(spark, "late-events-checkpoint"))
-    return read_batches(
-        spark,
-        out,
-        "event_id bigint, medallion string, event_time timestamp_ntz, received_at timestamp_ntz, "
-        "window_end timestamp_ntz, lateness_sec bigint",
-    )
+    """Events left out of the window counts, written in the run that writes the counts."""
+    return _closed_windows(spark, tables_dir, 15, 15).late(spark)
 
 
 def cab_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

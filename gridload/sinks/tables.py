@@ -11,7 +11,7 @@ numbered snapshots: ``hourly/v=<n>/attempt=<id>`` with the sums and
 ``files/v=<n>/attempt=<id>`` with the files they include.  Each merge writes a
 complete new snapshot under a fresh attempt id: the merged sums first, then
 the list of processed files; nothing is overwritten or deleted.  A snapshot counts only
-once its file list is committed, so a merge that stops half-way leaves the
+once its file list, a single file, is committed, so a merge that stops half-way leaves the
 previous snapshot current, and running it again neither loses nor doubles a
 file.
 """
@@ -22,26 +22,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gridload.model import NYC, TYPED_TRIP_SCHEMA, Grid
 from gridload.operators.temporal import hourly_cell_load
 from gridload.operators.trips import counted_endpoints
+from gridload.sources.tables import read_if_present
 from gridload.sources.trips import typed_trips
 
 TRIP_COLUMNS = [f.name for f in TYPED_TRIP_SCHEMA.fields]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ingested_files(spark: SparkSession, table_path: str) -> DataFrame:
     """Source files already in the typed trip table (one row each)."""
-    table = _read_or_none(spark, table_path)
+    table = read_if_present(spark, table_path, TYPED_TRIP_SCHEMA)
     if table is None:
         return spark.createDataFrame([], "source_file string")
     return table.select("source_file").distinct()
@@ -72,12 +65,12 @@ def ingest_trip_files(raw_batch: DataFrame, table_path: str) -> None:
 
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed trip table in its schema's column order."""
-    return spark.read.parquet(table_path).select(*TRIP_COLUMNS)
+    return spark.read.schema(TYPED_TRIP_SCHEMA).parquet(table_path).select(*TRIP_COLUMNS)
 
 
 def _current(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
     """(number, attempt) of the current snapshot: the highest one whose file list is committed."""
-    files = _read_or_none(spark, f"{table_path}/files")
+    files = read_if_present(spark, f"{table_path}/files")
     if files is None:
         return None
     row = files.groupBy("v", "attempt").count().orderBy(F.desc("v"), "attempt").first()
@@ -122,9 +115,9 @@ def merge_hourly_load(raw_batch: DataFrame, table_path: str, grid: Grid = NYC) -
         F.sum("passengers").cast("bigint").alias("passengers"),
     )
     target = 0 if version is None else version + 1
-    attempt = uuid.uuid4().hex
+    attempt = f"a{uuid.uuid4().hex}"
     merged.write.parquet(f"{table_path}/hourly/v={target}/attempt={attempt}")
-    done.unionByName(new_files).distinct().write.parquet(
+    done.unionByName(new_files).distinct().coalesce(1).write.parquet(
         f"{table_path}/files/v={target}/attempt={attempt}"
     )
     return target

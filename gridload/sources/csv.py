@@ -38,6 +38,7 @@ def read_trip_csv(
         .option("header", True)
         .option("enforceSchema", True)
         .option("columnPruning", False)
+        .option("escape", '"')
     )
     if drop_malformed:
         reader = reader.option("mode", "DROPMALFORMED")
@@ -47,11 +48,11 @@ def read_trip_csv(
 def csv_field_count(line: Column | str) -> Column:
     """Number of comma-separated fields of a CSV line, commas inside double quotes not counted.
 
-    Quoted runs (escaped quotes included) and an unclosed trailing quote are
-    removed before counting, which matches standard CSV quoting.
+    Only a quote that opens a field starts a quoted run, a doubled quote inside
+    it is text, and an unclosed one runs to the end of the line.
     """
     line = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(line, r'"[^"]*("|$)', "")
+    unquoted = F.regexp_replace(line, r'(^|,)"(?:[^"]++|"")*+("|$)', "$1")
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 
@@ -77,7 +78,7 @@ def parse_trip_lines(lines: DataFrame, drop_malformed: bool = False) -> DataFram
     parsed = data.select(
         "file_name",
         "line_no",
-        F.from_csv("line", _CSV_DDL, {"mode": "PERMISSIVE"}).alias("r"),
+        F.from_csv("line", _CSV_DDL, {"mode": "PERMISSIVE", "escape": '"'}).alias("r"),
     )
     return parsed.select("file_name", "line_no", *[F.col(f"r.{n}").alias(n) for n in TRIP_FIELDS])
 

@@ -7,24 +7,23 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 from gridload.functions.grid import in_grid_box, x_index, y_index
 from gridload.functions.parsing import trimmed
 from gridload.model import EVENT_SCHEMA, NYC, Grid
+from gridload.sources.tables import read_if_present
 
 
-def read_event_feed(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """A stream of the event files arriving in ``folder`` (Parquet, ``EVENT_SCHEMA``)."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).option("pathGlobFilter", file_glob)
+def read_event_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the event files (Parquet, ``EVENT_SCHEMA``) in a folder, or of one file.
+
+    Files that arrive in the order of ``received_at`` may be taken a few at a
+    time; without a limit all files present form one micro-batch.
+    """
+    reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def event_action() -> Column:
@@ -52,35 +51,31 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def batch_writer(path: str):
-    """foreachBatch function writing each micro-batch to ``path/batch=<id>/attempt=<uuid>``.
+    """foreachBatch function that adds each micro-batch to the table at ``path``.
 
-    A micro-batch replayed after a restart is written again as a new attempt
-    with the same rows; readers take one committed attempt per batch, so the
-    sink is idempotent per batch and never deletes anything.
+    Rows go to a new attempt of their batch, and a one-row file that names the
+    attempt is committed last.  Readers take one committed attempt per batch,
+    so a stop at any point neither loses nor doubles rows.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = f"a{uuid.uuid4().hex}"
+        df.write.parquet(f"{path}/rows/batch={batch_id}/attempt={attempt}")
+        commit = df.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
     return write
 
 
-def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    first = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(first), ["batch", "attempt"])
+COMMIT_SCHEMA = "batch bigint, attempt string"
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batches written by ``batch_writer``, one attempt each (empty when none were written)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+def read_batches(spark: SparkSession, path: str, schema, upto: int | None = None) -> DataFrame:
+    """The rows of all committed batches, or of those up to a batch number; none when nothing was written."""
+    commits = read_if_present(spark, f"{path}/commits", COMMIT_SCHEMA)
+    if commits is None:
         return spark.createDataFrame([], schema)
-    return _one_attempt_per_batch(df).drop("batch", "attempt")
-
-
-def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the latest batch written by ``batch_writer`` (one attempt)."""
-    df = spark.read.parquet(path)
-    latest = df.agg(F.max("batch")).first()[0]
-    return _one_attempt_per_batch(df.where(F.col("batch") == latest)).drop("batch", "attempt")
+    if upto is not None:
+        commits = commits.where(F.col("batch") <= upto)
+    chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(f"{path}/rows").join(chosen, ["batch", "attempt"]).drop("batch", "attempt")

@@ -1,130 +1,50 @@
 """Windowed live load: tumbling and sliding event-time windows that close an hour after they end.
 
-An event counts in a window when it arrived at most ``lateness`` after the
-window's end; later copies are left out.  Both rules are per event and
-window, so they are applied before any state: each event is exploded into the
-windows holding its time, rows that arrived too late are dropped, and the
-stream then keeps each (event_id, window) once.  An event that counts has at
-least one on-time copy, and its earliest copy is then on time too, so keeping
-any on-time copy gives the same counts as keeping the earliest.
-
-Emission uses Spark's event-time watermark on ``close_at = window_end +
-lateness`` (as the instant of that UTC wall-clock time, since watermarks need
-a zoned timestamp): a window is emitted once, in append mode, after the watermark
-passes its close time, and its state is dropped.  The watermark delay covers
-the window length, the lateness and a bound on meter clocks running ahead of
-the feed (``clock_skew``), so no on-time event is ever behind the watermark.
-A feed that has ended is closed with ``close_feed``: marker rows in the
-control folder carry the watermark past every open window.
+An event counts in a window when its earliest copy arrived at most
+``lateness`` after the window's end.  Windows close by the feed's own clock:
+the latest ``received_at`` seen, which no meter clock can move.  Each
+micro-batch lands its new events and then writes every window that the feed
+has passed since the batch before, complete and once; events that came too
+late for theirs go to a table beside it.  ``close_feed`` writes the windows
+still open when a feed has ended.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridload.functions.parsing import truncated
 from gridload.model import EVENT_SCHEMA, NYC, Grid
-from gridload.streaming.feed import batch_writer, located_events, read_event_feed, run_to_end
+from gridload.streaming.dedup import first_copies
+from gridload.streaming.feed import batch_writer, located_events, read_batches, run_to_end
 
-END_OF_FEED = dt.datetime(9000, 1, 1)
-_END_SECONDS = int((END_OF_FEED - dt.datetime(1970, 1, 1)).total_seconds())
+#: Batch number of the windows written when a feed has ended.
+END_OF_FEED = 2**40
 
+LOAD_SCHEMA = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, action string, x_index int, "
+    "y_index int, events bigint, passengers bigint"
+)
+TOP_SCHEMA = (
+    "window_start timestamp_ntz, action string, x_index int, y_index int, passengers bigint, "
+    "events bigint, share double"
+)
+LATE_SCHEMA = (
+    "event_id bigint, medallion string, event_time timestamp_ntz, received_at timestamp_ntz, "
+    "window_end timestamp_ntz, lateness_sec bigint"
+)
 
-def _end_instant() -> Column:
-    return F.timestamp_seconds(F.lit(_END_SECONDS))
 
+def _instant(time: dt.datetime) -> Column:
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
-def open_control(spark: SparkSession, control_folder: str) -> None:
-    """Create an empty control folder for a feed."""
-    spark.createDataFrame([], EVENT_SCHEMA).write.mode("append").parquet(control_folder)
 
-
-def close_feed(spark: SparkSession, control_folder: str) -> None:
-    """Mark the end of the feed: two marker files, each a row without event id timed far ahead.
-
-    The control stream reads one file per micro-batch: the first marker
-    carries the watermark past every window, the second runs one more
-    micro-batch, in which the closed windows are emitted.
-    """
-    marker = spark.createDataFrame(
-        [(None, None, "END_OF_FEED", END_OF_FEED, END_OF_FEED, None, None, None)], EVENT_SCHEMA
-    ).coalesce(1)
-    marker.write.mode("append").parquet(control_folder)
-    marker.write.mode("append").parquet(control_folder)
-
-
-def _slot_start(ts: Column, slot_minutes: int) -> Column:
-    """``ts`` truncated to a multiple of ``slot_minutes`` within its hour (zone-less)."""
-    minutes = (F.floor(F.minute(ts) / slot_minutes) * slot_minutes).cast("int")
-    return F.date_trunc("hour", ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), minutes)
-
-
-def windowed_rows(
-    events: DataFrame,
-    size_minutes: int,
-    slide_minutes: int,
-    lateness_minutes: int = 60,
-    clock_skew_minutes: int = 10,
-    grid: Grid = NYC,
-    control: DataFrame | None = None,
-) -> DataFrame:
-    """Counted (event, window) rows with their cell; watermarked on the window's close time.
-
-    ``control`` is the control stream of the feed (see ``close_feed``).  Its
-    markers join after the feed's row filters and leave through a filter on
-    the watermark column itself, which Spark keeps above the watermark.
-    """
-    k = size_minutes // slide_minutes
-    base = _slot_start(F.col("event_time"), slide_minutes)
-    starts = F.array(
-        *[base - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(i * slide_minutes)) for i in range(k)]
-    )
-    size = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(size_minutes))
-    late = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lateness_minutes))
-    rows = (
-        located_events(events.where(F.col("event_id").isNotNull()), grid)
-        .withColumn("window_start", F.explode(starts))
-        .withColumn("window_end", F.col("window_start") + size)
-        .withColumn("close_at", F.col("window_end") + late)
-        .where(F.col("received_at") <= F.col("close_at"))
-        .select(
-            "event_id",
-            "action",
-            "x_index",
-            "y_index",
-            "passenger_count",
-            "window_start",
-            "window_end",
-            F.timestamp_seconds(F.unix_timestamp("close_at")).alias("close_instant"),
-        )
-    )
-    if control is not None:
-        markers = control.select(
-            F.lit(None).cast("bigint").alias("event_id"),
-            F.lit(None).cast("string").alias("action"),
-            F.lit(None).cast("int").alias("x_index"),
-            F.lit(None).cast("int").alias("y_index"),
-            F.lit(None).cast("int").alias("passenger_count"),
-            F.lit(None).cast("timestamp_ntz").alias("window_start"),
-            F.lit(None).cast("timestamp_ntz").alias("window_end"),
-            _end_instant().alias("close_instant"),
-        )
-        rows = rows.unionByName(markers)
-    delay = size_minutes + lateness_minutes + clock_skew_minutes
-    rows = rows.withWatermark("close_instant", f"{delay} minutes").where(
-        F.col("close_instant") < _end_instant()
-    )
-    return rows.dropDuplicates(["event_id", "window_start", "close_instant"])
-
-
-def window_cell_load(rows: DataFrame) -> DataFrame:
-    """Events and passengers per window, action and cell (append mode, emitted once closed)."""
-    return rows.groupBy("close_instant", "window_start", "window_end", "action", "x_index", "y_index").agg(
-        F.count("*").alias("events"),
-        F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("bigint").alias("passengers"),
-    )
+def _minutes(count: int) -> Column:
+    return F.make_dt_interval(mins=F.lit(count))
 
 
 def top_cell(window_load: DataFrame) -> DataFrame:
@@ -153,54 +73,110 @@ def top_cell(window_load: DataFrame) -> DataFrame:
     )
 
 
-def run_window_load(
-    events: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    size_minutes: int,
-    slide_minutes: int,
-    lateness_minutes: int = 60,
-    top_path: str | None = None,
-    grid: Grid = NYC,
-    control: DataFrame | None = None,
-) -> None:
-    """Run the windowed load over all available input; closed windows go to ``out_path``.
-
-    With ``top_path`` each micro-batch's busiest cell per window and action is
-    written there too.
-    """
-    load = window_cell_load(
-        windowed_rows(events, size_minutes, slide_minutes, lateness_minutes, grid=grid, control=control)
-    ).drop("close_instant")
-    write_load = batch_writer(out_path)
-    write_top = batch_writer(top_path) if top_path else None
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        write_load(df, batch_id)
-        if write_top is not None:
-            write_top(top_cell(df), batch_id)
-        df.unpersist()
-
-    run_to_end(load.writeStream.outputMode("append").foreachBatch(write), checkpoint)
-
-
-def late_events(first_copy_events: DataFrame, lateness_minutes: int = 60, size_minutes: int = 15, grid: Grid = NYC) -> DataFrame:
-    """Events (earliest copies) that arrived more than ``lateness`` after their tumbling window closed."""
-    ev = located_events(first_copy_events, grid)
-    start = _slot_start(F.col("event_time"), size_minutes)
-    end = start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(size_minutes))
-    close = end + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lateness_minutes))
-    return ev.withColumn("window_end", end).where(F.col("received_at") > close).select(
-        "event_id",
-        "medallion",
-        "event_time",
-        "received_at",
-        "window_end",
-        (F.unix_timestamp("received_at") - F.unix_timestamp("window_end")).alias("lateness_sec"),
+@dataclass(frozen=True)
+class WindowLoad:
+    """A windowed load job whose tables (``events``, ``load``, ``top``, ``late``) lie in one folder."""
+
+    folder: str
+    size_minutes: int = 15
+    slide_minutes: int = 15
+    lateness_minutes: int = 60
+    grid: Grid = NYC
+
+    def run(self, events: DataFrame) -> None:
+        """Take in all available input of a feed; run again to go on where it stopped."""
+        writer = first_copies(events).writeStream.outputMode("update").foreachBatch(self._take)
+        run_to_end(writer, f"{self.folder}/checkpoint")
+
+    def close_feed(self, spark: SparkSession) -> None:
+        """Write the windows still open; for a feed that has ended."""
+        last = self._feed_time(self._events(spark))
+        self._write_windows(self._events(spark), last, None, END_OF_FEED)
+
+    def load(self, spark: SparkSession) -> DataFrame:
+        """Events and passengers per closed window, action and cell."""
+        return read_batches(spark, f"{self.folder}/load", LOAD_SCHEMA)
+
+    def top(self, spark: SparkSession) -> DataFrame:
+        """The busiest cell of each closed window and action."""
+        return read_batches(spark, f"{self.folder}/top", TOP_SCHEMA)
+
+    def late(self, spark: SparkSession) -> DataFrame:
+        """Events left out because they arrived after their window had closed."""
+        return read_batches(spark, f"{self.folder}/late", LATE_SCHEMA)
+
+    def _events(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        return read_batches(spark, f"{self.folder}/events", EVENT_SCHEMA, upto)
+
+    @staticmethod
+    def _feed_time(events: DataFrame):
+        return events.agg(F.max("received_at")).first()[0]
+
+    def _take(self, new: DataFrame, batch_id: int) -> None:
+        batch_writer(f"{self.folder}/events")(new, batch_id)
+        spark = new.sparkSession
+        before = self._feed_time(self._events(spark, batch_id - 1))
+        landed = self._events(spark, batch_id)
+        now = self._feed_time(landed)
+        if now is not None:
+            self._write_windows(landed, before, now, batch_id)
+            recent = landed if before is None else landed.where(F.col("received_at") >= _instant(before))
+            batch_writer(f"{self.folder}/late")(self._late(recent, before, batch_id), batch_id)
+
+    def _late(self, landed: DataFrame, before, batch_id: int) -> DataFrame:
+        """Late events of this batch: those landed up to it and not in an earlier one."""
+        late = late_events(landed, self.lateness_minutes, self.size_minutes, self.grid)
+        if before is None:
+            return late
+        known = self._events(landed.sparkSession, batch_id - 1).where(F.col("received_at") >= _instant(before))
+        return late.join(known.select("event_id"), "event_id", "left_anti")
+
+    def _write_windows(self, landed: DataFrame, since, until, batch_id: int) -> None:
+        """Write the windows that close from ``since`` on and before ``until`` (None: without that end)."""
+        windows = self._counted(landed, since, until).groupBy(
+            "window_start", "window_end", "action", "x_index", "y_index"
+        ).agg(
+            F.count("*").alias("events"),
+            F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("bigint").alias("passengers"),
+        )
+        batch_writer(f"{self.folder}/load")(windows, batch_id)
+        batch_writer(f"{self.folder}/top")(top_cell(windows), batch_id)
+
+    def _counted(self, landed: DataFrame, since, until) -> DataFrame:
+        time, late = F.col("event_time"), _minutes(self.lateness_minutes)
+        if since is not None:
+            landed = landed.where(time >= _instant(since) - late - _minutes(self.size_minutes))
+        if until is not None:
+            landed = landed.where(time < _instant(until) - late)
+        latest = truncated("event_time", self.slide_minutes * 60)
+        starts = F.array(
+            *(latest - _minutes(back) for back in range(0, self.size_minutes, self.slide_minutes))
+        )
+        closes = F.col("window_end") + late
+        rows = (
+            located_events(landed, self.grid)
+            .withColumn("window_start", F.explode(starts))
+            .withColumn("window_end", F.col("window_start") + _minutes(self.size_minutes))
+            .where(F.col("received_at") <= closes)
+        )
+        if since is not None:
+            rows = rows.where(closes >= _instant(since))
+        return rows if until is None else rows.where(closes < _instant(until))
+
+
+def late_events(events: DataFrame, lateness_minutes: int = 60, size_minutes: int = 15, grid: Grid = NYC) -> DataFrame:
+    """Events that arrived more than ``lateness`` after the end of their tumbling window."""
+    end = truncated("event_time", size_minutes * 60) + _minutes(size_minutes)
+    return (
+        located_events(events, grid)
+        .withColumn("window_end", end)
+        .where(F.col("received_at") > F.col("window_end") + _minutes(lateness_minutes))
+        .select(
+            "event_id",
+            "medallion",
+            "event_time",
+            "received_at",
+            "window_end",
+            (F.unix_timestamp("received_at") - F.unix_timestamp("window_end")).alias("lateness_sec"),
+        )
     )
-
-
-def read_control(spark: SparkSession, control_folder: str) -> DataFrame:
-    """The feed's control stream (where ``close_feed`` puts the end markers), one file per batch."""
-    return read_event_feed(spark, control_folder, max_files_per_trigger=1)

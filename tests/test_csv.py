@@ -40,3 +40,19 @@ def test_line_parser_and_quarantine_split_the_lines(spark):
     short = scan.where(F.col("line_no") == 5).first()
     assert short.dropoff_latitude is None and short.store_and_fwd_flag == "N"
     assert kept.where(F.col("line_no") == 4).first().store_and_fwd_flag is None
+
+
+def test_quotes_count_the_same_in_lines_and_files(spark):
+    # Made-up lines: doubled quotes, a backslash before the closing quote, a quote inside a field, one field too few.
+    doubled = GOOD.replace("CMT", '"say ""hi"", NY"')
+    backslash = GOOD.replace("CMT", '"C:\\"')
+    inside = GOOD.replace("CMT", '5" NY')
+    lines = [doubled, backslash, inside, SHORT.replace("CMT", '5" NY')]
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "upload.csv"), "w") as f:
+        f.write("\n".join([HEADER, *lines]) + "\n")
+    frame = spark.createDataFrame([("u.csv", i + 2, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    vendors = sorted(['say "hi", NY', "C:\\", '5" NY'])
+    assert sorted(r.vendor_id for r in read_trip_csv(spark, folder).collect()) == vendors
+    assert sorted(r.vendor_id for r in parse_trip_lines(frame, drop_malformed=True).collect()) == vendors
+    assert [(r.line_no, r.fields) for r in malformed_lines(frame).collect()] == [(5, 13)]

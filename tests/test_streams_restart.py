@@ -1,5 +1,6 @@
 """Streams over a feed split into arrival files, stopped and resumed from their checkpoints."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,9 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridload.model import DEFAULT_REQUEST, NYC
-from gridload.streaming import cabs, dedup, load, windows
-from gridload.streaming.feed import read_batches, read_event_feed
+from gridload.model import DEFAULT_REQUEST, EVENT_SCHEMA, NYC, Request
+from gridload.plans import live
+from gridload.streaming import cabs, dedup, load
+from gridload.streaming.feed import read_event_feed
+from gridload.streaming.windows import WindowLoad
 from gridload.streaming.reference_sql import (
     FIRST_COPIES_SQL,
     LIVE_PICKUP_DROPOFF_LOAD_SQL,
@@ -63,24 +66,42 @@ def test_live_load_resumes(spark, sf0001, split_feed):
 
 def test_windows_emit_once_across_restarts(spark, sf0001, split_feed):
     work = tempfile.mkdtemp(prefix="win-")
-    landing, control, out, ck = f"{work}/in", f"{work}/control", f"{work}/out", f"{work}/ck"
-    windows.open_control(spark, control)
-
-    def run():
-        windows.run_window_load(
-            read_event_feed(spark, landing, max_files_per_trigger=1), out, ck, 15, 15, 60,
-            control=windows.read_control(spark, control),
-        )
-
+    job = WindowLoad(f"{work}/job")
     for upto in (2, 5, 6):
-        _arrive(split_feed, upto, landing)
-        run()
-    windows.close_feed(spark, control)
-    run()
-    schema = ("window_start timestamp_ntz, window_end timestamp_ntz, action string, x_index int, "
-              "y_index int, events bigint, passengers bigint")
-    got = spark_rows(read_batches(spark, out, schema).select("window_start", "window_end", "action", "x_index", "y_index", "events", "passengers"))
-    assert got == duckdb_rows(sf0001, TUMBLING_WINDOW_LOAD_SQL)
+        _arrive(split_feed, upto, f"{work}/in")
+        job.run(read_event_feed(spark, f"{work}/in", max_files_per_trigger=1))
+    job.close_feed(spark)
+    columns = ["window_start", "window_end", "action", "x_index", "y_index", "events", "passengers"]
+    assert spark_rows(job.load(spark).select(*columns)) == duckdb_rows(sf0001, TUMBLING_WINDOW_LOAD_SQL)
+    ids = [row.event_id for row in job.late(spark).collect()]
+    whole = {row.event_id for row in live.late_events(spark, sf0001).collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == whole
+
+
+def _event(event_id, minute, received, day=1, longitude=-73.97):
+    start = dt.datetime(2013, 1, day)
+    return (event_id, "CAB", "PICKUP", start + dt.timedelta(minutes=minute), dt.datetime(2013, 1, 1) + dt.timedelta(minutes=received), longitude, 40.76, 1)
+
+
+def test_one_fast_meter_clock_and_an_invalid_first_copy(spark):
+    # Made-up feed in four files: event 1 is timed a day ahead; the first copy of event 99 has no place.
+    work = tempfile.mkdtemp(prefix="skew-")
+    files = [
+        [_event(1, 0, 1, day=2), _event(2, 1, 2), _event(99, 1, 2, longitude=None)],
+        [_event(i, 20 + i, 21 + i) for i in range(3, 7)] + [_event(99, 1, 30)],
+        [_event(i, 50 + i, 60 + i) for i in range(7, 11)],
+        [_event(i, 100 + i, 130 + i) for i in range(11, 14)],
+    ]
+    job = WindowLoad(f"{work}/job")
+    for rows in files:
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/in.parquet")
+        job.run(read_event_feed(spark, f"{work}/in.parquet"))
+    job.close_feed(spark)
+    assert job.load(spark).agg(F.sum("events")).first()[0] == 13
+    load.run_live_load_factors(
+        read_event_feed(spark, f"{work}/in.parquet"), f"{work}/sums", f"{work}/ck", NYC, Request("PICKUP", 1356998400, 864000)
+    )
+    assert load.read_live_load_factors(spark, f"{work}/sums").agg(F.sum("events")).first()[0] == 13
 
 
 def test_sessions_of_a_hot_cab_split_over_buckets(spark):
