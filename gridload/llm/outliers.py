@@ -123,18 +123,21 @@ def whitening(moments: DataFrame, names: Sequence[str], floors: Sequence[float])
     diagonal is raised by the square of each feature's least deviation.
     """
     size = range(len(names))
-    out = moments.select(
-        "*", *((F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)).alias(f"a_{i}_{j}") for i in size for j in range(i + 1))
-    )
+    steps = []
     for i in size:
         for j in range(i + 1):
-            rest = F.col(f"a_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"l_{j}_{j}"))
+            covariance = F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)
+            rest = covariance - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
+            factor = F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"l_{j}_{j}")
+            steps.append(factor.alias(f"l_{i}_{j}"))
     for j in size:
         for i in range(j, len(names)):
             below = sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
-            out = out.withColumn(f"w_{i}_{j}", ((1.0 if i == j else 0.0) - below) / F.col(f"l_{i}_{i}"))
-    return out.select("part", *(f"m_{i}" for i in size), *(f"w_{i}_{j}" for i in size for j in range(i + 1)))
+            steps.append((((1.0 if i == j else 0.0) - below) / F.col(f"l_{i}_{i}")).alias(f"w_{i}_{j}"))
+    # Each step refers to earlier ones of the same selection by their names.
+    return moments.select("*", *steps).select(
+        "part", *(f"m_{i}" for i in size), *(f"w_{i}_{j}" for i in size for j in range(i + 1))
+    )
 
 
 def first_estimate(vectors: DataFrame, names: Sequence[str], floors: Sequence[float]) -> DataFrame:
