@@ -20,6 +20,9 @@ def read_event_feed(spark: SparkSession, path: str, max_files_per_trigger: int |
     Files that arrive in the order of ``received_at`` may be taken a few at a
     time; without a limit all files present form one micro-batch.
     """
+    # As a pattern the path may name a file too; it matches that one name only.
+    path = path.rstrip("/")
+    path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
