@@ -1,7 +1,7 @@
 """A content-addressed web archive.
 
-An archive is two tables.  ``payloads`` holds the bytes of each different
-payload once, under their SHA-256.  ``headers`` holds the exact header block
+An archive is two tables.  ``payloads`` holds each different payload once, as a
+gzip member under the SHA-256 of its bytes.  ``headers`` holds the exact header block
 of every WARC record with the SHA-256 of its payload.  Joining the two gives
 back each record byte for byte.
 
@@ -12,8 +12,12 @@ and carry no bytes of their own.
 
 from __future__ import annotations
 
+import gzip
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -23,6 +27,16 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 RECORD_ID = "urn:page:"
 
 
+@F.pandas_udf(BinaryType())
+def packed(payloads: pd.Series) -> pd.Series:
+    return payloads.map(lambda payload: gzip.compress(payload, 6, mtime=0))
+
+
+@F.pandas_udf(BinaryType())
+def unpacked(members: pd.Series) -> pd.Series:
+    return members.map(gzip.decompress)
+
+
 def base32(sha1_hex: Column) -> Column:
     """A SHA-1 given in hex as upper-case base32 (160 bits, so no padding)."""
     twenty_bits = F.transform(
@@ -55,7 +69,7 @@ def archive_tables(pages: DataFrame, key: str, url: str, payload: str) -> tuple[
         F.coalesce(F.col(url), F.lit("")).alias("url"),
         F.coalesce(F.col(payload), F.lit("")).cast("binary").alias("bytes"),
     ).withColumn("sha256", F.sha2("bytes", 256))
-    payloads = pages.select("sha256", "bytes").dropDuplicates(["sha256"])
+    payloads = pages.select("sha256", packed("bytes").alias("member")).dropDuplicates(["sha256"])
 
     owners = pages.groupBy("sha256").agg(F.min("key").alias("owner"))
     digests = pages.select(
@@ -92,16 +106,14 @@ def archived_records(headers: DataFrame, payloads: DataFrame) -> DataFrame:
 
     The stored bytes are checked against their SHA-256; a mismatch is an error.
     """
-    actual = F.sha2("bytes", 256)
-    verified = payloads.select(
-        "sha256",
-        F.when(actual == F.col("sha256"), F.col("bytes"))
-        .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("sha256"))).cast("binary"))
-        .alias("payload"),
+    found = headers.join(payloads, "sha256").withColumn("bytes", unpacked("member"))
+    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("sha256"))).cast("binary")
+    verified = found.select(
+        "key", "header", F.when(F.sha2("bytes", 256) == F.col("sha256"), F.col("bytes")).otherwise(damaged).alias("payload")
     )
     own_bytes = F.when(header_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
     record = F.concat(F.col("header").cast("binary"), own_bytes, F.lit(b"\r\n\r\n"))
-    return headers.join(verified, "sha256").select("key", "header", "payload", record.alias("record"))
+    return verified.select("key", "header", "payload", record.alias("record"))
 
 
 def header_field(name: str) -> Column:
