@@ -16,10 +16,9 @@ def cell_net_flow(trips: DataFrame, grid: Grid, centre_sec: int, window_sec: int
     One scan splits every trip into its two ends, so both sums come from one
     aggregate and one shuffle rather than a join of two load tables.
     """
-    half = window_sec // 2
-    ends = counted_endpoints(trips, grid).where(
-        seconds_range("event_time", centre_sec - half, centre_sec + half)
-    )
+    first, last = centre_sec - window_sec // 2, centre_sec + window_sec // 2
+    in_window = trips.where(seconds_range("pickup_datetime", first, last) | seconds_range("dropoff_datetime", first, last))
+    ends = counted_endpoints(in_window, grid).where(seconds_range("event_time", first, last))
     p = F.col("action") == "PICKUP"
     agg = ends.groupBy("x_index", "y_index").agg(
         F.coalesce(F.sum(F.when(p, F.col("passengers"))), F.lit(0)).cast("bigint").alias("pickups"),

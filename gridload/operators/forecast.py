@@ -25,6 +25,17 @@ def _weekday(ts_or_date) -> F.Column:
     return ((F.dayofweek(ts_or_date) + 5) % 7 + 1).cast("int")
 
 
+#: An ordinary date has at least this share of the trips of a typical one.
+ORDINARY_SHARE = 0.01
+
+
+def ordinary_span(counted_ends: DataFrame) -> DataFrame:
+    """One row with the ``first`` and ``last`` ordinary date, so that a few mis-dated trips do not stretch a history."""
+    dates = counted_ends.groupBy(F.to_date("event_time").alias("date")).agg(F.count("*").alias("trips"))
+    typical = dates.agg(F.percentile("trips", 0.5, F.col("trips"))).scalar()
+    return dates.where(F.col("trips") >= typical * ORDINARY_SHARE).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+
+
 def fit_profile(counted_ends: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Mean passengers per (x_index, y_index, day_of_week, hour) over the history span.
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from gridload.functions.grid import in_grid_box
 from gridload.model import NYC
-from gridload.operators import approx, flows, graphs, quality, ranking, requests, temporal
+from gridload.operators import approx, bookings, flows, graphs, hotspots, quality, ranking, requests, temporal
 from gridload.operators.trips import counted_endpoints
 from gridload.plans.core import PICKUP, pickup_load_factors, trips
 from gridload.sources.tables import read_table
-from gridload.sources.trips import read_trip_records
+from gridload.sources.trips import read_trip_records, typed_trips
 
 # First centre (2013-01-04 00:00:00 UTC), step and number of the animation frames.
 SERIES_FIRST_CENTRE = 1357257600
@@ -177,15 +177,26 @@ def load_factors_all_grids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def double_booked_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cabs recorded on several trips at once, a sign of cloned or wrong ids; repeated rows count once."""
+    return bookings.double_booked_cabs(typed_trips(read_trip_records(spark, tables_dir).distinct()))
+
+
+def space_time_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells and days whose pickups, with those around them, stand out from the whole history."""
+    pickups = counted_endpoints(trips(spark, tables_dir), NYC).where("action = 'PICKUP'")
+    return hotspots.space_time_hotspots(pickups, NYC)
+
+
 def cell_demand_forecast(spark: SparkSession, tables_dir: str, hours: int = 168) -> DataFrame:
     """Pickup passengers per cell for each hour of the week after the history ends.
 
-    The history is every counted pickup (valid time, point in the map); the
-    horizon starts at midnight after its last date.
+    The history is every counted pickup (valid time, point in the map) between
+    its first and last ordinary date; the horizon starts at midnight after it.
     """
-    from gridload.operators.forecast import fit_profile, forecast
+    from gridload.operators.forecast import fit_profile, forecast, ordinary_span
 
     ends = counted_endpoints(trips(spark, tables_dir), NYC).where(F.col("action") == "PICKUP")
-    profile = fit_profile(ends)
-    start = ends.agg(F.date_add(F.max(F.to_date("event_time")), 1).cast("timestamp_ntz")).scalar()
-    return forecast(profile, start, hours)
+    span = ordinary_span(ends)
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    return forecast(fit_profile(ends, first, last), F.date_add(last, 1).cast("timestamp_ntz"), hours)

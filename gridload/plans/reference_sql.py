@@ -412,7 +412,54 @@ WHERE {IN_WINDOW_PICKUP}
 GROUP BY 1, 2, 3"""
 
 # Named job -> reference SQL.
+DOUBLE_BOOKED_CABS_SQL = f"""WITH {TYPED_TRIPS_CTE.replace("FROM trip_records", "FROM (SELECT DISTINCT * FROM trip_records)")},
+spans AS (
+  SELECT row_number() OVER () AS id, upper(medallion) AS medallion,
+         {secs('pickup_datetime')} AS s, {secs('dropoff_datetime')} AS e
+  FROM trips WHERE {secs('pickup_datetime')} < {secs('dropoff_datetime')}
+),
+pairs AS (
+  SELECT a.medallion, a.id, any_value(a.s) AS s, count(*) AS met, count(*) FILTER (b.s <= a.s) AS at_start
+  FROM spans a JOIN spans b ON a.medallion = b.medallion AND a.s < b.e AND b.s < a.e
+  GROUP BY a.medallion, a.id
+)
+SELECT medallion, count(*) AS trips, count(*) FILTER (met > 1) AS overlapping, max(at_start) AS peak,
+       CAST(make_timestamp(-max({{'n': at_start, 't': -s}}).t * 1000000) AS TIMESTAMP) AS peak_start
+FROM pairs GROUP BY medallion HAVING max(at_start) > 1"""
+
+SPACE_TIME_HOTSPOTS_SQL = f"""WITH {TYPED_TRIPS_CTE},
+cubes AS (
+  SELECT CAST(pickup_datetime AS DATE) AS day, least({x_idx('pickup_longitude')}, {W - 1}) AS x_index,
+         least({y_idx('pickup_latitude')}, {H - 1}) AS y_index,
+         CAST(coalesce(sum(passenger_count), 0) AS BIGINT) AS passengers
+  FROM trips WHERE pickup_datetime IS NOT NULL AND {in_box('pickup_longitude', 'pickup_latitude')}
+  GROUP BY 1, 2, 3
+),
+days AS (SELECT DISTINCT day FROM cubes),
+whole AS (
+  SELECT n, total / n AS m, sqrt(squares / n - (total / n) * (total / n)) AS s
+  FROM (SELECT sum(passengers) AS total, sum(CAST(passengers AS DOUBLE) * passengers) AS squares FROM cubes),
+       (SELECT CAST(count(*) * {W * H} AS DOUBLE) AS n FROM days)
+),
+near AS (
+  SELECT a.day, a.x_index, a.y_index, any_value(a.passengers) AS passengers, CAST(sum(b.passengers) AS BIGINT) AS neighbourhood
+  FROM cubes a JOIN cubes b ON b.x_index BETWEEN a.x_index - 1 AND a.x_index + 1
+   AND b.y_index BETWEEN a.y_index - 1 AND a.y_index + 1 AND abs(a.day - b.day) <= 1
+  GROUP BY 1, 2, 3
+),
+weighted AS (
+  SELECT *, (SELECT count(*) FROM days d WHERE abs(d.day - near.day) <= 1)
+            * (CASE WHEN x_index IN (0, {W - 1}) THEN 2 ELSE 3 END)
+            * (CASE WHEN y_index IN (0, {H - 1}) THEN 2 ELSE 3 END) AS w
+  FROM near
+)
+SELECT day, x_index, y_index, passengers, neighbourhood,
+       (neighbourhood - m * w) / nullif(s * sqrt((n * w - w * w) / (n - 1)), 0) AS score
+FROM weighted, whole"""
+
 REFERENCE_SQL = {
+    "double_booked_cabs": DOUBLE_BOOKED_CABS_SQL,
+    "space_time_hotspots": SPACE_TIME_HOTSPOTS_SQL,
     "load_factors_pickup": PICKUP_LOAD_FACTORS_SQL,
     "load_factors_dropoff": DROPOFF_LOAD_FACTORS_SQL,
     "load_factors_both_pickup": WHOLE_TRIP_PICKUP_LOAD_FACTORS_SQL,

@@ -156,3 +156,12 @@ def test_forecast_beats_the_overall_mean_on_a_held_out_week(spark, trips):
     base = cells.join(hours.hint("broadcast"), how="cross").withColumn("b", F.lit(per_hour))
     base_err = base.join(actual, ["hour_start", "x_index", "y_index"], "full").fillna(0, ["b", "actual"]).agg(F.sum(F.abs(F.col("b") - F.col("actual")))).first()[0]
     assert model_err < base_err
+
+
+def test_mis_dated_trips_do_not_stretch_the_history(spark):
+    """Made-up pickups: a thousand on each of fourteen days, and one dated eighteen years later."""
+    from gridload.operators.forecast import ordinary_span
+
+    days = [f"2013-01-{d:02d} 10:00:00" for d in range(1, 15) for _ in range(1_000)] + ["2031-05-01 00:00:00"]
+    ends = spark.createDataFrame([(d,) for d in days], "t string").selectExpr("cast(t as timestamp_ntz) as event_time")
+    assert [str(day) for day in ordinary_span(ends).first()] == ["2013-01-01", "2013-01-14"]

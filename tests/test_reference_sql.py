@@ -49,6 +49,8 @@ JOBS = {
     "request_validation": analytics.request_validation,
     "load_request_batch": analytics.load_request_batch,
     "load_factors_all_grids": analytics.load_factors_all_grids,
+    "double_booked_cabs": analytics.double_booked_cabs,
+    "space_time_hotspots": analytics.space_time_hotspots,
 }
 
 
@@ -60,7 +62,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["load_factors_pickup", "request_validation", "trip_quality_report", "load_request_batch"])
+@pytest.mark.parametrize("name", ["load_factors_pickup", "request_validation", "trip_quality_report", "load_request_batch", "double_booked_cabs", "space_time_hotspots"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     import os
 
