@@ -108,37 +108,41 @@ def feature_vector() -> dict[str, Column]:
 
 
 def squared_distance(names: Sequence[str]) -> Column:
-    """Mahalanobis distance from a group's centre, by its whitening matrix."""
-    terms = []
-    for i in range(len(names)):
-        row = sum((F.col(f"w_{i}_{j}") * (F.col(names[j]) - F.col(f"m_{j}")) for j in range(i + 1)), F.lit(0.0))
-        terms.append(row * row)
+    """Mahalanobis distance from a group's centre, by the inverse of its covariance."""
+    off = [F.col(name) - F.col(f"m_{i}") for i, name in enumerate(names)]
+    terms = [
+        F.col("inverse")[i][j] * off[i] * off[j] * (1.0 if i == j else 2.0) for i in range(len(names)) for j in range(i + 1)
+    ]
     return sum(terms, F.lit(0.0))
 
 
-def whitening(moments: DataFrame, names: Sequence[str], floors: Sequence[float]) -> DataFrame:
-    """Turn each group's means ``m_i`` and covariances ``c_i_j`` into the matrix ``w_i_j``.
+def with_inverse(moments: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Turn each group's means ``m_i`` and covariances ``c_i_j`` into means and the ``inverse`` covariance.
 
-    ``w`` is the inverse of the lower Cholesky factor of the covariance, whose
-    diagonal is raised by the square of each feature's least deviation.
+    The diagonal is raised by the square of each feature's least deviation.
+    Sweeping a matrix on every pivot in turn leaves its negative inverse.
     """
-    size = range(len(names))
-    steps = []
-    for i in size:
-        for j in range(i + 1):
-            covariance = F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)
-            rest = covariance - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            factor = F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"l_{j}_{j}")
-            steps.append(factor.alias(f"l_{i}_{j}"))
-    for j in size:
-        for i in range(j, len(names)):
-            below = sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
-            steps.append((((1.0 if i == j else 0.0) - below) / F.col(f"l_{i}_{i}")).alias(f"w_{i}_{j}"))
-    # Each step refers to earlier ones of the same selection by their names.
-    return moments.select("*", *steps).select(
-        "part", *(f"m_{i}" for i in size), *(f"w_{i}_{j}" for i in size for j in range(i + 1))
+    size = range(len(floors))
+    covariance = F.array(
+        *(F.array(*(F.col(f"c_{max(i, j)}_{min(i, j)}") + (floors[i] ** 2 if i == j else 0.0) for j in size)) for i in size)
     )
 
+    def swept(matrix: Column, k: Column) -> Column:
+        pivot = F.greatest(matrix[k][k], F.lit(1e-12))
+
+        def entry(value: Column, i: Column, j: Column) -> Column:
+            return (
+                F.when((i == k) & (j == k), -1.0 / pivot)
+                .when((i == k) | (j == k), value / pivot)
+                .otherwise(value - matrix[i][k] * matrix[k][j] / pivot)
+            )
+
+        return F.transform(matrix, lambda row, i: F.transform(row, lambda value, j: entry(value, i, j)))
+
+    negative = F.aggregate(F.sequence(F.lit(0), F.lit(len(floors) - 1)), covariance, swept)
+    inverse = F.transform(negative, lambda row: F.transform(row, lambda value: -value))
+    return moments.select("part", *(f"m_{i}" for i in size), inverse.alias("inverse"))
+
 
 def first_estimate(vectors: DataFrame, names: Sequence[str], floors: Sequence[float]) -> DataFrame:
     """Medians as the centre and the middle half of each feature as its spread, without correlations."""
@@ -155,12 +159,12 @@ def first_estimate(vectors: DataFrame, names: Sequence[str], floors: Sequence[fl
             for j in range(i + 1)
         ),
     )
-    return whitening(moments, names, floors)
+    return with_inverse(moments, floors)
 
 
 def distance_bins(vectors: DataFrame, estimate: DataFrame, names: Sequence[str]) -> DataFrame:
     distance = squared_distance(names)
-    return vectors.join(estimate, "part").withColumn("bin", F.round(F.log(distance + 1e-3) * 20).cast("int"))
+    return vectors.join(estimate, "part").withColumn("bin", F.round(F.log(F.greatest(distance, F.lit(0.0)) + 1e-3) * 20).cast("int"))
 
 
 def next_estimate(vectors: DataFrame, estimate: DataFrame, names: Sequence[str], floors: Sequence[float]) -> DataFrame:
@@ -189,7 +193,7 @@ def next_estimate(vectors: DataFrame, estimate: DataFrame, names: Sequence[str],
             for j in range(i + 1)
         ),
     )
-    return whitening(moments, names, floors)
+    return with_inverse(moments, floors)
 
 
 def distance_scale(vectors: DataFrame, estimate: DataFrame, names: Sequence[str]) -> DataFrame:
