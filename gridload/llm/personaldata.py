@@ -74,8 +74,9 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-#: Passages that may hold a span in another form: four or more digits with separators, or words with "at" and "dot".
-NUMBERS = re.compile(r"(?<![A-Za-z0-9.])[(\[+]?[0-9](?:[ ().\[\]/-]{0,3}[0-9]){3,40}+(?![A-Za-z0-9])")
+#: Passages that may hold a span in another form: numbers with separators, or words with "at" and "dot".
+#: A number with a letter after it ("3rd") ends the passage before it.
+NUMBERS = re.compile(r"(?<![A-Za-z0-9.])[(\[+]?[0-9]++(?![A-Za-z])(?:[ ().\[\]/-]{1,3}[0-9]++(?![A-Za-z]))*+")
 SPELLED = re.compile(
     r"[A-Za-z0-9._%+-]{1,64} {0,2}[\[({]? {0,1}(?:at|AT|@) {0,1}[\])}]? {0,2}[A-Za-z0-9-]{1,63}"
     r"(?: {0,2}[\[({]? {0,1}(?:dot|DOT|\.) {0,1}[\])}]? {0,2}[A-Za-z0-9-]{1,63}){1,6}"
@@ -87,6 +88,12 @@ TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9\s]")
 #: Longest span of the field, in tokens.
 MAX_TOKENS = 24
 
+#: Digits of the longest card number; no kind of span without letters has more.
+MAX_DIGITS = 19
+
+#: Tokens whose spans are scored at once, so that a passage of any length takes little memory.
+BLOCK = 256
+
 CUES = {
     "mail": 0, "email": 0, "write": 0, "contact": 0, "ip": 1, "host": 1, "server": 1, "address": 1,
     "card": 2, "visa": 2, "pay": 2, "phone": 3, "call": 3, "tel": 3, "fax": 3, "mobile": 3,
@@ -102,6 +109,7 @@ def features(text: str, start: int, end: int) -> list[float]:
     ats = sum(w.lower() == "at" for w in words) + own.count("@")
     dots = sum(w.lower() == "dot" for w in words) + own.count(".")
     spelled = any(w.lower() in ("at", "dot") for w in words) and (any(c in own for c in "[({") or any(w.lower() == "dot" for w in words))
+    phone = not words and widths[-3:] == [3, 3, 4] and widths[:-3] in ([], [1], [2], [3])
     cues = [CUES.get(w.lower()) for w in re.findall("[A-Za-z]+", before)[-3:]]
     separators = {c for c in own if not c.isalnum()} - {" "}
     return [
@@ -113,13 +121,13 @@ def features(text: str, start: int, end: int) -> list[float]:
         float(12 <= len(digits) <= 19 and not words and passes_luhn(digits)),
         float(12 <= len(digits) <= 19 and not words and not passes_luhn(digits)),
         float(len(groups) >= 3 and set(widths[:-1]) == {4}),
-        float(not words and widths[-3:] == [3, 3, 4] and len(groups) <= 4),
+        float(phone),
         float(9 <= len(digits) <= 15),
         float(len(digits) < 7),
         float(len(groups) == 1),
         float(own[0] in "(+" and len(groups) > 1),
         float(bool(separators - set(".()[]-+@{}"))),
-        float(text[end : end + 2].strip(" .-)]")[:1].isdigit() or before[-2:].strip(" .-([")[-1:].isdigit()),
+        float(not phone and (text[end : end + 2].strip(" .-)]")[:1].isdigit() or before[-2:].strip(" .-([")[-1:].isdigit())),
         float(bool(words) and ANOTHER_PART.match(text, end) is not None),
         float(own.lower().endswith((" at", " dot"))),
         *(float(kind in cues) for kind in range(len(KINDS))),
@@ -127,47 +135,31 @@ def features(text: str, start: int, end: int) -> list[float]:
 
 
 class Passage:
-    """The candidate spans of a passage, by the token after their last, with their features."""
+    """A passage's tokens and its candidate spans, by the token after their last, with their features.
 
-    def __init__(self, text: str, start: int, end: int):
-        tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text, start, end)]
+    With ``first`` and ``last``, only the spans that end with one of those tokens.
+    """
+
+    def __init__(self, text: str, tokens: list[tuple[int, int]], first: int = 0, last: int | None = None):
         self.length = len(tokens)
+        last = self.length if last is None else last
+        begin = max(0, first - MAX_TOKENS)
+        digits, letters = [0] * (begin + 1), [0] * (begin + 1)  # in the tokens before each
+        for start, end in tokens[begin:last]:
+            digits.append(digits[-1] + (end - start) * text[start].isdigit())
+            letters.append(letters[-1] + text[start].isalpha())
         self.spans = [
             (i, j, tokens[i][0], tokens[j - 1][1])
-            for j in range(1, len(tokens) + 1)
+            for j in range(first + 1, last + 1)
             for i in range(max(0, j - MAX_TOKENS), j)
-            if tokens[j - 1][1] - tokens[i][0] >= 7 and text[tokens[j - 1][0]].isalnum()
+            if tokens[j - 1][1] - tokens[i][0] >= 7 and text[tokens[j - 1][0]].isalnum() and text[tokens[i][0]] not in "-./)]"
+            and (digits[j] - digits[i] <= MAX_DIGITS or letters[j] > letters[i])
         ]
-        self.features = np.array([features(text, s, e) for _, _, s, e in self.spans]).reshape(len(self.spans), -1)
+        self.features = np.array([features(text, s, e) for _, _, s, e in self.spans])
         ends = [j for _, j, _, _ in self.spans]
-        self.cuts = np.searchsorted(ends, np.arange(self.length + 2))
+        self.cuts = np.searchsorted(ends, np.arange(first, last + 2))
         self.begins = np.array([i for i, _, _, _ in self.spans], int)
 
-    def best(self, weights: np.ndarray) -> list[Span]:
-        """The spans of the highest-scoring reading; tokens outside spans score nothing."""
-        if not self.spans:
-            return []
-        scores = self.features @ weights
-        total, back = [0.0], [None]
-        for j in range(1, self.length + 1):
-            low, high = self.cuts[j], self.cuts[j + 1]
-            total.append(total[-1])
-            back.append(None)
-            if low < high:
-                reached = scores[low:high] + np.array(total)[self.begins[low:high], None]
-                at, kind = divmod(int(reached.argmax()), len(KINDS))
-                if reached[at, kind] > total[j]:
-                    total[j], back[j] = reached[at, kind], (low + at, kind)
-        found, j = [], self.length
-        while j:
-            if back[j] is None:
-                j -= 1
-            else:
-                span, kind = back[j]
-                j, _, start, end = self.spans[span]
-                found.append((start, kind, end))
-        return found[::-1]
-
     def expected(self, weights: np.ndarray) -> np.ndarray:
         """The probability of each span and kind over all readings, by the forward-backward sums."""
         scores = self.features @ weights
@@ -185,6 +177,36 @@ class Passage:
         return np.exp(scores + (forward[self.begins] + backward[ends])[:, None] - forward[-1])
 
 
+def tokens_of(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    return [m.span() for m in TOKEN.finditer(text, start, end)]
+
+
+def best_reading(text: str, start: int, end: int, weights: np.ndarray) -> list[Span]:
+    """The spans of the highest-scoring reading of a passage; tokens outside spans score nothing."""
+    tokens = tokens_of(text, start, end)
+    total, back = np.zeros(len(tokens) + 1), [None] * (len(tokens) + 1)
+    for first in range(0, len(tokens), BLOCK):
+        last = min(first + BLOCK, len(tokens))
+        block = Passage(text, tokens, first, last)
+        scores = block.features @ weights if block.spans else None
+        for j in range(first + 1, last + 1):
+            low, high = block.cuts[j - first], block.cuts[j - first + 1]
+            total[j] = total[j - 1]
+            if low < high:
+                reached = scores[low:high] + total[block.begins[low:high], None]
+                at, kind = divmod(int(reached.argmax()), len(KINDS))
+                if reached[at, kind] > total[j]:
+                    total[j], back[j] = reached[at, kind], (*block.spans[low + at], kind)
+    found, j = [], len(tokens)
+    while j:
+        if back[j] is None:
+            j -= 1
+        else:
+            j, _, begin, until, kind = back[j]
+            found.append((begin, kind, until))
+    return found[::-1]
+
+
 def written_passages(count: int, seed: int = 7) -> Iterator[tuple[str, int | None, str]]:
     """Made-up passages to learn from: text before, a kind (or None) and the written span."""
     pick = random.Random(seed)
@@ -219,7 +241,7 @@ def trained_weights(count: int = 420, rounds: int = 60) -> np.ndarray:
     examples = []
     for before, kind, span in written_passages(count):
         text = f"{before}{span} "
-        passage = Passage(text, len(before), len(before) + len(span))
+        passage = Passage(text, tokens_of(text, len(before), len(before) + len(span)))
         if passage.spans:
             wanted = np.zeros((len(passage.spans), len(KINDS)))
             if kind is not None:
@@ -245,7 +267,7 @@ def found_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]
     more: list[Span] = []
     for start, end in passages:
         if not any(s < end and start < e for s, _, e in plain + more):
-            more += Passage(text, start, end).best(weights)
+            more += best_reading(text, start, end, weights)
     return plain, more
 
 

@@ -44,6 +44,14 @@ def test_other_forms_are_found_by_the_field(text, kind):
     assert plain == [] and more == ([(start, KINDS.index(kind), end)] if kind else [])
 
 
+@pytest.mark.parametrize("form", ["(980) 555 {}", "980 555 {}", "980-555-{}"])
+@pytest.mark.parametrize("separator", [" ", " / ", " - "])
+def test_every_number_of_a_long_line_is_found(form, separator):
+    numbers = [form.format(2000 + i) for i in range(150)]
+    text = separator.join(numbers) + " 3rd"
+    assert [text[start:end] for start, kind, end in found_spans(text, trained_weights())[1] if kind == 3] == numbers
+
+
 def test_trie_counts_equal_a_search_over_all_cuts():
     pick = random.Random(2)
     scores = {"".join(pick.choice("abc") for _ in range(pick.randint(1, 4))): -pick.random() * 9 for _ in range(30)}
