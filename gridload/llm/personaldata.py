@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -258,16 +258,33 @@ def trained_weights(count: int = 420, rounds: int = 60) -> np.ndarray:
     return weights
 
 
+def outside(passages: Iterable[tuple[int, int]], spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of the passages that no span covers; the passages come in order and do not overlap."""
+    spans, at = sorted(spans), 0
+    for start, end in passages:
+        while at < len(spans) and spans[at][2] <= start:
+            at += 1
+        inner = at
+        while inner < len(spans) and spans[inner][0] < end:
+            if start < spans[inner][0]:
+                yield start, spans[inner][0]
+            start = max(start, spans[inner][2])
+            inner += 1
+        if start < end:
+            yield start, end
+
+
 def found_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The plain spans, and the further ones that the field finds outside them."""
     plain = plain_spans(text)
-    passages = [m.span() for m in NUMBERS.finditer(text)] if DIGITS.search(text) else []
-    if AT.search(text):
-        passages += [m.span() for m in SPELLED.finditer(text)]
     more: list[Span] = []
-    for start, end in passages:
-        if not any(s < end and start < e for s, _, e in plain + more):
+    if DIGITS.search(text):
+        for start, end in outside((m.span() for m in NUMBERS.finditer(text)), plain):
             more += best_reading(text, start, end, weights)
+    if AT.search(text):
+        for part in list(outside((m.span() for m in SPELLED.finditer(text)), plain + more)):
+            for m in SPELLED.finditer(text, *part):
+                more += best_reading(text, *m.span(), weights)
     return plain, more
 
 

@@ -52,6 +52,18 @@ def test_every_number_of_a_long_line_is_found(form, separator):
     assert [text[start:end] for start, kind, end in found_spans(text, trained_weights())[1] if kind == 3] == numbers
 
 
+@pytest.mark.parametrize("text, beside", [
+    ("4111 1111 1111 1111 (980) 555 2833", "(980) 555 2833"),
+    ("(980) 555 2833 / 4111 1111 1111 1111 / 980 555 2834", "(980) 555 2833"),
+    ("(980) 555 2833 / 4111 1111 1111 1111 / 980 555 2834", "980 555 2834"),
+    ("10.0.0.1 (980) 555 2833", "(980) 555 2833"),
+])
+def test_plain_spans_do_not_hide_what_stands_beside_them(text, beside):
+    plain, more = found_spans(text, trained_weights())
+    assert len(plain) == 1
+    assert [text[start:end] for start, _, end in more if text[start:end] == beside] == [beside]
+
+
 def test_trie_counts_equal_a_search_over_all_cuts():
     pick = random.Random(2)
     scores = {"".join(pick.choice("abc") for _ in range(pick.randint(1, 4))): -pick.random() * 9 for _ in range(30)}
