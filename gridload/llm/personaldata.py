@@ -78,10 +78,12 @@ def plain_spans(text: str) -> list[Span]:
 #: A number with a letter after it ("3rd") ends the passage before it.
 NUMBERS = re.compile(r"(?<![A-Za-z0-9.])[(\[+]?[0-9]++(?![A-Za-z])(?:[ ().\[\]/-]{1,3}[0-9]++(?![A-Za-z]))*+")
 SPELLED = re.compile(
-    r"[A-Za-z0-9._%+-]{1,64} {0,2}[\[({]? {0,1}(?:at|AT|@) {0,1}[\])}]? {0,2}[A-Za-z0-9-]{1,63}"
+    r"[A-Za-z0-9._%+-]{1,64} {0,2}[\[({]? {0,1}(?:(?<![A-Za-z])(?:at|AT)(?![A-Za-z])|@) {0,1}[\])}]? {0,2}[A-Za-z0-9-]{1,63}"
     r"(?: {0,2}[\[({]? {0,1}(?:dot|DOT|\.) {0,1}[\])}]? {0,2}[A-Za-z0-9-]{1,63}){1,6}"
 )
-AT = re.compile(r"(?:[ \[({])(?:at|AT|@)(?:[ \])}])")
+#: What every spelled-out address holds, so that other texts need no search for them.
+AT = re.compile(r"@|(?<![A-Za-z])(?:at|AT)(?![A-Za-z])")
+BRACKETED = re.compile(r"[\[({] ?[@.] ?[\])}]")
 ANOTHER_PART = re.compile(r" ?[\[({]? ?(?:dot|DOT|\.) ?[\])}]? ?[A-Za-z0-9]")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9\s]")
 
@@ -109,6 +111,7 @@ def features(text: str, start: int, end: int) -> list[float]:
     ats = sum(w.lower() == "at" for w in words) + own.count("@")
     dots = sum(w.lower() == "dot" for w in words) + own.count(".")
     spelled = any(w.lower() in ("at", "dot") for w in words) and (any(c in own for c in "[({") or any(w.lower() == "dot" for w in words))
+    spelled = spelled or BRACKETED.search(own) is not None
     phone = not words and widths[-3:] == [3, 3, 4] and widths[:-3] in ([], [1], [2], [3])
     cues = [CUES.get(w.lower()) for w in re.findall("[A-Za-z]+", before)[-3:]]
     separators = {c for c in own if not c.isalnum()} - {" "}
@@ -129,7 +132,7 @@ def features(text: str, start: int, end: int) -> list[float]:
         float(bool(separators - set(".()[]-+@{}"))),
         float(not phone and (text[end : end + 2].strip(" .-)]")[:1].isdigit() or before[-2:].strip(" .-([")[-1:].isdigit())),
         float(bool(words) and ANOTHER_PART.match(text, end) is not None),
-        float(own.lower().endswith((" at", " dot"))),
+        float(bool(words) and words[-1].lower() in ("at", "dot") and own.endswith(words[-1])),
         *(float(kind in cues) for kind in range(len(KINDS))),
     ]
 

@@ -64,6 +64,19 @@ def test_plain_spans_do_not_hide_what_stands_beside_them(text, beside):
     assert [text[start:end] for start, _, end in more if text[start:end] == beside] == [beside]
 
 
+@pytest.mark.parametrize("address", [
+    "ann@mail dot example dot com", "ann@mail[.]com", "ann@mail (dot) com", "ann[@]mail.com", "ann at mail dot com", "ann-at-mail dot com",
+])
+def test_spelled_addresses_need_no_other_at_in_the_text(address):
+    text = f"bitte an {address} senden. Danke"
+    assert [text[start:end] for start, _, end in found_spans(text, trained_weights())[1]] == [address]
+
+
+@pytest.mark.parametrize("text", ["sieh bob@host. Der Hund", "Das Wasser. Dann der Rat. Dort", "look at home. The end", "5 @ 3. Juli"])
+def test_sentences_are_no_addresses(text):
+    assert found_spans(text, trained_weights()) == ([], [])
+
+
 def test_trie_counts_equal_a_search_over_all_cuts():
     pick = random.Random(2)
     scores = {"".join(pick.choice("abc") for _ in range(pick.randint(1, 4))): -pick.random() * 9 for _ in range(30)}
