@@ -42,9 +42,13 @@ FEATURES = {
 KEPT_SHARE = 0.75
 PASSES = 4
 
-#: Smaller groups are estimated together with the other small groups of their language.
+#: Smaller groups are estimated together with the other small groups of their language,
+#: then by their whole language, then by all documents.
 MIN_GROUP = 200
 
+#: The part that holds all documents.
+EVERYTHING = "{}"
+
 #: Median and rejection limit of squared distances: quantiles of the chi-squared
 #: distribution with one degree of freedom per feature at 0.5 and 1 - 1e-9.
 MEDIAN_DISTANCE = 5.348
@@ -209,6 +213,27 @@ def distance_scale(vectors: DataFrame, estimate: DataFrame, names: Sequence[str]
     return estimate.join(median, "part")
 
 
+def groups_with_parts(measured: DataFrame) -> DataFrame:
+    """Each language and source with the ``part`` of the documents that it is measured by.
+
+    ``parts`` are those that its own documents help to estimate: that one, and
+    the whole language where some small source needs it.
+    """
+    languages = Window.partitionBy("language")
+    large, n = F.col("n") >= MIN_GROUP, F.col("n")
+    whole = F.to_json(F.struct(F.col("language").alias("whole")))
+    part = (
+        F.when(large, F.to_json(F.struct("language", "origin")))
+        .when(F.sum(F.when(large, 0).otherwise(n)).over(languages) >= MIN_GROUP, F.to_json(F.struct("language")))
+        .when(F.sum(n).over(languages) >= MIN_GROUP, whole)
+        .otherwise(EVERYTHING)
+    )
+    groups = measured.groupBy("language", "origin").agg(F.count_if(~F.col("base_failed")).alias("n")).withColumn("part", part)
+    whole_used = F.max(F.col("part") == whole).over(languages)
+    parts = F.when(whole_used, F.array_distinct(F.array("part", whole))).otherwise(F.array("part"))
+    return groups.select("language", "origin", "part", parts.alias("parts"))
+
+
 def quality_verdicts(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -220,10 +245,11 @@ def quality_verdicts(
 
     ``distance`` is the scaled squared Mahalanobis distance within the row's
     group.  Documents that fail the base rules are not kept and take no part in
-    the estimates.  A null language or source is a group of its own.  Where a
-    language has fewer than :data:`MIN_GROUP` documents outside its large
-    sources, nothing is known about what is ordinary there: distance is null
-    and the base rules alone decide.  Repeated rows get equal verdicts.
+    the estimates.  A null language or source is a group of its own.  A group
+    with fewer than :data:`MIN_GROUP` documents is measured by the smallest of
+    these that has as many: the small groups of its language together, the
+    whole language, all documents.  Distance is null only if every document
+    fails the base rules.  Repeated rows get equal verdicts.
     """
     measured = word_statistics(
         documents.select(
@@ -238,12 +264,11 @@ def quality_verdicts(
     measured = materialise(measured.withColumn("base_failed", failed).withColumns(feature_vector()), "word-statistics")
 
     names, floors = list(FEATURES), list(FEATURES.values())
-    groups = measured.where("not base_failed").groupBy("language", "origin").agg(F.count("*").alias("n"))
-    large = F.col("n") >= MIN_GROUP
-    pooled = F.sum(F.when(~large, F.col("n"))).over(Window.partitionBy("language"))
-    part = F.when(large, F.to_json(F.struct("language", "origin"))).when(pooled >= MIN_GROUP, F.to_json(F.struct("language")))
-    grouped = measured.join(groups.select("language", "origin", part.alias("part")), ["language", "origin"], "left")
-    vectors = grouped.where("not base_failed and part is not null").select("part", *names)
+    groups = materialise(groups_with_parts(measured), "outlier-groups")
+    if not groups.where(F.col("part") == EVERYTHING).isEmpty():
+        groups = groups.withColumn("parts", F.array_union("parts", F.array(F.lit(EVERYTHING))))
+    grouped = measured.join(groups, ["language", "origin"])
+    vectors = grouped.where("not base_failed").select(F.explode("parts").alias("part"), *names)
 
     estimate = first_estimate(vectors, names, floors)
     for _ in range(PASSES):
@@ -257,7 +282,7 @@ def quality_verdicts(
         .select(
             F.col("id").alias(id_column),
             *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-            (~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))).alias("kept"),
+            (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"),
             "distance",
         )
     )

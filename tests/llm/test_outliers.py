@@ -31,3 +31,17 @@ def test_statistics_and_outlier(spark):
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
     assert not found[260].kept and not found[260].base_failed
     assert sum(found[i].kept for i in range(260)) >= 257
+
+
+def test_small_groups_are_measured_too(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(3, 8)))
+    text = lambda: " ".join(word() for _ in range(rng.randint(80, 200)))
+    junk = " ".join("#$%&" * 10 + word() for _ in range(100))
+    groups = [("en", "large", 230), ("en", "small", 40), ("de", "small", 30)]
+    rows = [(f"{lang} {source} {i}", text(), lang, source) for lang, source, n in groups for i in range(n)]
+    rows += [(f"junk {lang} {source}", junk, lang, source) for lang, source, _ in groups]
+    rows += [("too short", "a b c", "fr", "only")]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")).collect()
+    assert len(found) == len(rows) and all(r.distance is not None for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {"too short", *(r[0] for r in rows if r[0].startswith("junk"))}
