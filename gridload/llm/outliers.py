@@ -54,7 +54,8 @@ EVERYTHING = "{}"
 MEDIAN_DISTANCE = 5.348
 MAX_DISTANCE = 54.0
 
-POSITION_BITS = 24
+#: Enough for a place in the longest array.
+POSITION_BITS = 31
 
 
 def word_statistics(documents: DataFrame, text: Column) -> DataFrame:
@@ -71,7 +72,8 @@ def word_statistics(documents: DataFrame, text: Column) -> DataFrame:
     words = F.col(own("words"))
 
     # A window is its hash with the place of its first word in the low bits, so
-    # that sorting numbers brings equal windows together.
+    # that sorting numbers brings equal windows together.  Other windows may share
+    # what is left of the hash, so the few found this way are sorted by their words.
     place = (1 << POSITION_BITS) - 1
     window = F.transform(
         words,
@@ -79,11 +81,15 @@ def word_statistics(documents: DataFrame, text: Column) -> DataFrame:
     )
     found = found.withColumn(own("windows"), F.sort_array(F.slice(window, 1, F.greatest(F.size(words) - 2, F.lit(0)))))
     windows = F.col(own("windows"))
-    same = lambda a, b: F.coalesce(F.shiftright(a, POSITION_BITS) == F.shiftright(b, POSITION_BITS), F.lit(False))
-    repeated = F.filter(
-        windows, lambda w, i: same(w, F.get(windows, i + 1)) | same(w, F.get(windows, i - 1))
+    same = lambda a, b: F.coalesce(a == b, F.lit(False))
+    beside = lambda items, key: F.filter(
+        items, lambda x, i: same(key(x), key(F.get(items, i + 1))) | same(key(x), key(F.get(items, i - 1)))
     )
-    starts = F.transform(repeated, lambda w: w.bitwiseAND(place))
+    start = lambda w: w.bitwiseAND(place).cast("int")
+    with_words = lambda w: F.struct(F.array(*(F.get(words, start(w) + k) for k in range(3))).alias("words"), start(w).alias("start"))
+    alike = F.transform(beside(windows, lambda w: F.shiftright(w, POSITION_BITS)), with_words)
+    found = found.withColumn(own("alike"), F.sort_array(alike))
+    starts = F.transform(beside(F.col(own("alike")), lambda x: x["words"]), lambda x: x["start"])
     covered = F.array_distinct(F.flatten(F.transform(starts, lambda s: F.array(s, s + 1, s + 2))))
     long_count = lambda count: count.cast("long")
     return found.withColumns(
@@ -95,7 +101,7 @@ def word_statistics(documents: DataFrame, text: Column) -> DataFrame:
             "n_repeat_words": long_count(F.size(covered)),
             "n_capitals": long_count(F.regexp_count(text, F.lit("[A-Z]"))),
         }
-    ).drop(own("words"), own("lines"), own("windows"))
+    ).drop(own("words"), own("lines"), own("windows"), own("alike"))
 
 
 def feature_vector() -> dict[str, Column]:

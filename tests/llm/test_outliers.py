@@ -21,6 +21,8 @@ def test_statistics_and_outlier(spark):
     texts = [" ".join(word() for _ in range(rng.randint(80, 200))) for _ in range(260)]
     junk = " ".join("#$%&" * 10 + word() for _ in range(100))
     texts += [junk, None, "", " \n\t", "a b c a b c\na b c a b c\n\nx", "é " * 60]
+    # Two different windows whose xxhash64 agrees in the upper 40 bits.
+    texts.append("w5792005 a b x y w5458421 a b z")
     rows = [(i, t, "en", None, "clash") for i, t in enumerate(texts)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, part string")
     found = {r.doc_id: r for r in quality_verdicts(frame).collect()}
