@@ -13,7 +13,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.llm import archive, chatrepair, exactdedup, minhash, mixing, outliers, personaldata, sentencepieces, tokencounts, toxicity
+from gridload.llm import (
+    archive,
+    chatrepair,
+    divergence,
+    exactdedup,
+    filteraudit,
+    minhash,
+    mixing,
+    outliers,
+    personaldata,
+    sentencepieces,
+    tokencounts,
+    toxicity,
+    vectorsearch,
+)
 from gridload.llm.staging import materialise
 from gridload.sources.tables import read_table
 
@@ -123,3 +137,39 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personaldata.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source of a language is from every other, and the terms that set it apart."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+#: Embeddings are searched in steps of one part in this many.
+EMBEDDING_STEPS = 256
+NEIGHBOURS = 5
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    whole = lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * EMBEDDING_STEPS))
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.transform("embedding", whole).alias("vector"))
+    return vectorsearch.top_inner_products(vectors, F.col("vec_id") % 50 == 0, NEIGHBOURS)
+
+
+def short_text_filters() -> dict[str, Column]:
+    """Filters of web text by letter: too short, too repetitive, too many capitals, markup signs."""
+    text = F.col("text")
+    words = F.array_remove(F.split(text, outliers.SPACE), "")
+    return {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What four text filters and the filter of repeated texts (E) remove in every order, per language."""
+    return filteraudit.filter_interactions(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), short_text_filters(), "E"
+    )
