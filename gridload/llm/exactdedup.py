@@ -7,8 +7,8 @@ Most texts have no copy, so texts are not sent around to find out.  Instead:
    message;
 2. the owner merges the messages and answers each with a bitmap that marks
    the fingerprints occurring more than once;
-3. texts whose fingerprint is marked are suspects.  Only they are compared,
-   by their bytes.
+3. texts whose fingerprint is marked are suspects.  Only they, and a few that
+   a compact filter lets pass by chance, are sent on and compared by their bytes.
 
 A part sends a fingerprint at most twice however many copies it holds, so a
 large group of copies costs no more than a small one.
@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.llm.hashfilter import narrowed
 from gridload.llm.staging import materialise
 
-
 HEADER_BYTES = 9
 
 
@@ -140,7 +140,7 @@ def exact_duplicates(
     marked = materialise(marked_fingerprints(sent, replies(sent)), "marked-fingerprints")
 
     groups = (
-        texts.join(marked, "fingerprint", "left_semi")
+        narrowed(texts, marked, "fingerprint")
         .groupBy("text")
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
         .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")

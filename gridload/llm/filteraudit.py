@@ -21,6 +21,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridload.llm.hashfilter import narrowed
 from gridload.llm.staging import materialise
 
 MOST_FILTERS = 7
@@ -40,8 +41,9 @@ def failed_filters(documents: DataFrame, filters: Mapping[str, Column], repeats:
     tested = materialise(hashed.select("id", "part", "hash", letters.alias("failed")), "filter-failures")
 
     several = tested.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    texts = hashed.join(several, "hash", "left_semi")
+    texts = narrowed(hashed, several, "hash")
     first = texts.groupBy(F.col("hash").alias("first_hash"), F.col("text").alias("first_text")).agg(F.min("id").alias("first"))
+    first = materialise(first, "first-copies")
     smaller = (F.col("hash") == F.col("first_hash")) & (F.col("text") == F.col("first_text")) & (F.col("first") < F.col("id"))
     repeated = texts.join(first, smaller, "left_semi").select("id", "part", "hash", F.lit(repeats).alias("failed"))
 
