@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 MARKER = "▁"
 
 #: Characters of text whose words share one table; bounds a task's memory and changes no result.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 1_000_000
 
 #: Distinct words that go through the segmenter as one line.
 LINE_WORDS = 200
@@ -104,7 +104,8 @@ def blocks(texts: pa.Array, max_chars: int = BLOCK_CHARS) -> Iterator[list[str]]
         if size >= max_chars:
             yield block
             block, size = [], 0
-    yield block
+    if block:
+        yield block
 
 
 def encode_and_decode(text: Column, model: bytes) -> Column:
@@ -121,8 +122,8 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         encoder = WordEncoder(processor)
-        for batch in batches:
-            ids = [x for block in blocks(batch) for x in encoder.encode(block)]
+        for block in (block for batch in batches for block in blocks(batch)):
+            ids = encoder.encode(block)
             decoded = [processor.decode(x.tolist()) if len(x) else "" for x in ids]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
