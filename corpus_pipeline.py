@@ -7,7 +7,7 @@ stage at most and no plan grows across stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.llm import exactdedup, minhash, mixing, queries, sentencepieces
@@ -22,17 +22,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return kept(docs, exactdedup.exact_duplicates(docs))
+    """Keep one document of each group of equal texts.
+
+    Rows equal in id and text are copies too.  Other texts under a repeated id
+    are documents of their own.
+    """
+    decisions = materialise(exactdedup.exact_duplicates(docs), "copy-decisions")
+    text = F.coalesce("text", F.lit(""))
+    key = F.struct(F.col("doc_id").alias("id"), F.sha2(text, 256).alias("digest"))
+    decided = decisions.select(F.struct(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")).alias("key"), "kept")
+    one_each = without(docs, key, decided.where("not kept"))
+    again = decided.where("kept").groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    if again.isEmpty():
+        return one_each
+    repeated = one_each.join(again, key == F.col("key"), "left_semi").withColumn("key", key).dropDuplicates(["key"])
+    return without(one_each, key, again).union(repeated.select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return kept(docs, minhash.near_duplicates(docs))
+    """Keep one document of each group of near duplicates.
+
+    Documents that share an id cannot be told apart by it, so all of them stay.
+    """
+    found = minhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
+    return without(docs, F.col("doc_id"), found.where("rows = 1 and not kept"))
 
 
-def kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, key: Column, left_out: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the column ``key`` of ``left_out``."""
+    return docs.join(left_out.select(F.col("key").alias("left_out_key")), key == F.col("left_out_key"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
