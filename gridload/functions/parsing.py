@@ -37,7 +37,8 @@ def parse_whole_number(text: Column | str) -> Column:
 def parse_double(text: Column | str) -> Column:
     """Double of a finite decimal number (exponent allowed), else NULL; 'NaN' and overflow give NULL."""
     value = F.regexp_extract(_col(text), DECIMAL_PATTERN, 1).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    # Unlike a condition on the value, nullif works it out once.
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

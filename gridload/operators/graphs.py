@@ -16,7 +16,7 @@ from gridload.session import checkpoint_root
 _NEIGHBOURS = ((1, 0), (-1, 0), (0, 1), (0, -1))
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -30,9 +30,9 @@ def hotspot_regions(load: DataFrame, threshold: int = 10, max_iterations: int =
     the region's cell with the smallest x, then y.
     """
     busy = load.where(F.col("value") >= threshold).select("x_index", "y_index", "value")
-    busy = _cut(busy)
+    busy = cut(busy)
     cells = busy.select("x_index", "y_index")
-    edges = _cut(
+    edges = cut(
         cells.select(
             F.col("x_index").alias("x"),
             F.col("y_index").alias("y"),
@@ -53,7 +53,7 @@ def hotspot_regions(load: DataFrame, threshold: int = 10, max_iterations: int =
             ["nx", "ny"],
         )
     )
-    labels = _cut(
+    labels = cut(
         cells.select(
             F.col("x_index").alias("x"),
             F.col("y_index").alias("y"),
@@ -79,7 +79,7 @@ def hotspot_regions(load: DataFrame, threshold: int = 10, max_iterations: int =
             (F.col("label.lx") == F.col("jx")) & (F.col("label.ly") == F.col("jy")),
             "left",
         ).select("x", "y", "old", F.least("label", F.coalesce("jl", "label")).alias("label"))
-        jump = _cut(jump)
+        jump = cut(jump)
         changed = jump.where(F.col("old") != F.col("label")).limit(1).count()
         labels = jump.select("x", "y", "label")
         if changed == 0:
@@ -131,13 +131,13 @@ def flow_rank(
         F.col("passengers").cast("double").alias("w"),
     )
     out_w = edges.groupBy("u").agg(F.sum("w").alias("out_weight"))
-    edges = _cut(edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")))
-    nodes = _cut(edges.select(F.col("u").alias("n")).union(edges.select(F.col("v").alias("n"))).distinct())
+    edges = cut(edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")))
+    nodes = cut(edges.select(F.col("u").alias("n")).union(edges.select(F.col("v").alias("n"))).distinct())
     n = nodes.count()
     if n == 0:
         return flows.sparkSession.createDataFrame([], "x_index int, y_index int, score double")
-    sources = _cut(out_w.select(F.col("u").alias("n"), F.lit(True).alias("has_out")))
-    scores = _cut(nodes.select("n", F.lit(1.0 / n).alias("score")))
+    sources = cut(out_w.select(F.col("u").alias("n"), F.lit(True).alias("has_out")))
+    scores = cut(nodes.select("n", F.lit(1.0 / n).alias("score")))
     base = (1.0 - damping) / n
     for i in range(1, max_iterations + 1):
         dangling = (
@@ -158,7 +158,7 @@ def flow_rank(
                 + F.lit(damping) * (dangling / F.lit(float(n)) + F.coalesce("inflow", F.lit(0.0)))
             ).alias("score"),
         )
-        new = _cut(new)
+        new = cut(new)
         if i % check_every == 0:
             delta = (
                 new.join(scores.select("n", F.col("score").alias("old")), "n")

@@ -26,6 +26,11 @@ def end_columns(action: Action | str) -> tuple[str, str, str]:
     return END_COLUMNS[Action.of(action)]
 
 
+def cab(column: Column | str = "medallion") -> Column:
+    """A cab's id with the letters a to z as capitals, so that it reads the same in every file."""
+    return F.translate(column, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
 def seconds_range(ts: Column | str, first_second: int, last_second: int) -> Column:
     """True when ``ts`` cut to whole seconds lies in [first_second, last_second].
 

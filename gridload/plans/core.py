@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from gridload.functions.grid import in_grid_box, x_index, y_index
 from gridload.functions.parsing import epoch_seconds
 from gridload.functions.sqlfunctions import register_grid_functions
-from gridload.model import DEFAULT_REQUEST, NYC, Action, Request
+from gridload.model import DEFAULT_REQUEST, LOAD_FIELDS, NYC, Action, Request
 from gridload.operators import heatmap, load, trips as trip_ops
 from gridload.session import fresh_dir
 from gridload.sinks.documents import load_factors_document
-from gridload.sources.trips import prune_columns, read_trip_records, typed_trips
+from gridload.sources.trips import prune_columns, read_once, read_trip_records, typed_trips
 
 PICKUP = DEFAULT_REQUEST
 DROPOFF = Request(Action.DROPOFF, DEFAULT_REQUEST.centre_sec, DEFAULT_REQUEST.window_sec)
@@ -57,7 +57,7 @@ def clamped_pickup_load_factors(spark: SparkSession, tables_dir: str) -> DataFra
 def indexed_load_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the request-independent trip index once, then answer both actions from it alone."""
     index_path = fresh_dir(spark, "trip-index")
-    trip_ops.index_trips(trips(spark, tables_dir), NYC).write.parquet(index_path)
+    trip_ops.index_trips(read_once(trips(spark, tables_dir), *LOAD_FIELDS), NYC).write.parquet(index_path)
     index = spark.read.parquet(index_path)
     return load.load_factors_from_index(index, [PICKUP, DROPOFF])
 

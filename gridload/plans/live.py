@@ -15,11 +15,12 @@ from gridload.session import fresh_dir
 from gridload.sources.tables import table_path
 from gridload.streaming import cabs, dedup, load
 from gridload.streaming.feed import read_event_feed
+from gridload.streaming.livesessions import LiveCabSessions
 from gridload.streaming.windows import WindowLoad
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_event_feed(spark, table_path(tables_dir, "trip_events"))
+def _feed(spark: SparkSession, tables_dir: str, table: str = "trip_events") -> DataFrame:
+    return read_event_feed(spark, table_path(tables_dir, table))
 
 
 def landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +70,10 @@ def cab_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cabs.assemble_trips(landed_events(spark, tables_dir))
+
+
+def live_cab_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event of the ``shift_events`` feed with its cab's session as known when it arrived."""
+    job = LiveCabSessions(fresh_dir(spark, "live-sessions"))
+    job.run(_feed(spark, tables_dir, "shift_events"))
+    return job.updates(spark)

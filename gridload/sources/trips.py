@@ -62,3 +62,13 @@ def prune_columns(raw: DataFrame) -> DataFrame:
 def load_fields(trips: DataFrame) -> DataFrame:
     """The seven load fields of a typed trip table."""
     return trips.select(*LOAD_FIELDS)
+
+
+def read_once(trips: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, each worked out once per row however often later steps use them.
+
+    Without this, Spark copies the reading of a text field into every filter
+    and index that uses it.  Only name what is needed: nothing is pruned from
+    the columns afterwards, and no filter moves in front of them.
+    """
+    return trips.select(F.inline(F.array(F.struct(*columns))))
