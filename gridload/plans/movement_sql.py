@@ -60,7 +60,41 @@ SELECT level, x, y,
        coalesce(n, 0) AS pickups, coalesce(p, 0) AS passengers
 FROM cells LEFT JOIN counts USING (level, x, y) ANTI JOIN divided USING (level, x, y)"""
 
+LIKELY_DESTINATIONS_SQL = f"""WITH {TYPED_TRIPS_CTE},
+usable AS (
+  SELECT zone_id, boundary FROM map_zones
+  WHERE len(boundary) >= 3 AND len(list_filter(boundary, lambda p: p.lon IS NULL OR p.lat IS NULL OR NOT isfinite(p.lon) OR NOT isfinite(p.lat))) = 0
+),
+edges AS (
+  SELECT zone_id, boundary[i].lon AS a, boundary[i].lat AS b, boundary[i % len(boundary) + 1].lon AS c, boundary[i % len(boundary) + 1].lat AS d
+  FROM (SELECT *, unnest(range(1, len(boundary) + 1)) AS i FROM usable)
+),
+counted AS (
+  SELECT row_number() OVER () AS id, hour(pickup_datetime) AS hour, passenger_count AS p,
+         pickup_longitude AS x1, pickup_latitude AS y1, dropoff_longitude AS x2, dropoff_latitude AS y2
+  FROM trips WHERE pickup_datetime IS NOT NULL AND pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
+    AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL
+),
+starts AS (
+  SELECT id, zone_id FROM counted JOIN edges ON (b > y1) <> (d > y1) AND x1 < a + (y1 - b) * (c - a) / (d - b)
+  GROUP BY id, zone_id HAVING count(*) % 2 = 1
+),
+ends AS (
+  SELECT id, zone_id FROM counted JOIN edges ON (b > y2) <> (d > y2) AND x2 < a + (y2 - b) * (c - a) / (d - b)
+  GROUP BY id, zone_id HAVING count(*) % 2 = 1
+),
+leaving AS (SELECT zone_id, hour, count(*) AS n FROM starts JOIN counted USING (id) GROUP BY 1, 2),
+flows AS (
+  SELECT s.zone_id AS from_zone, hour, e.zone_id AS to_zone, count(*) AS trips, CAST(coalesce(sum(p), 0) AS BIGINT) AS passengers
+  FROM starts s JOIN ends e USING (id) JOIN counted USING (id) GROUP BY 1, 2, 3
+)
+SELECT from_zone, f.hour, row_number() OVER (PARTITION BY from_zone, f.hour ORDER BY passengers DESC, trips DESC, to_zone) AS rank,
+       to_zone, trips, passengers, trips / n AS share
+FROM flows f JOIN leaving l ON l.zone_id = from_zone AND l.hour = f.hour
+QUALIFY rank <= 5"""
+
 REFERENCE_SQL = {
+    "zone_likely_destinations": LIKELY_DESTINATIONS_SQL,
     "poolable_trips_per_cell": POOLABLE_TRIPS_SQL,
     "next_fare_wait": NEXT_FARE_WAIT_SQL,
     "adaptive_demand_cells": ADAPTIVE_CELLS_SQL,

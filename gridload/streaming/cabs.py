@@ -30,8 +30,8 @@ def _micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def cab_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per cab session: runs of events with no gap of ``gap_minutes`` or more."""
+def session_buckets(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Counts and first and last time of each cab's time buckets, with the number of the ``session`` they belong to."""
     gap = gap_minutes * 60
     per_bucket = (
         events.select(
@@ -50,11 +50,21 @@ def cab_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     by_cab = Window.partitionBy("medallion").orderBy("bucket")
     prev_last = F.lag("last_time").over(by_cab)
-    starts = per_bucket.withColumn(
+    return per_bucket.withColumn(
         "starts",
         (prev_last.isNull() | (_micros_between(prev_last, F.col("first_time")) >= gap * 1_000_000)).cast("int"),
     ).withColumn("session", F.sum("starts").over(by_cab.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("medallion", "session").agg(
+
+
+def with_session(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Events with the number of their cab's ``session``."""
+    numbered = session_buckets(events, gap_minutes).select("medallion", "bucket", "session")
+    return events.withColumn("bucket", _bucket(F.col("event_time"), gap_minutes * 60)).join(numbered, ["medallion", "bucket"]).drop("bucket")
+
+
+def cab_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per cab session: runs of events with no gap of ``gap_minutes`` or more."""
+    return session_buckets(events, gap_minutes).groupBy("medallion", "session").agg(
         F.min("first_time").alias("session_start"),
         F.max("last_time").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"),

@@ -16,6 +16,7 @@ JOBS = {
     "poolable_trips_per_cell": movement.poolable_trips_per_cell,
     "next_fare_wait": movement.next_fare_wait,
     "adaptive_demand_cells": movement.adaptive_demand_cells,
+    "zone_likely_destinations": movement.zone_likely_destinations,
 }
 TRIPS = (
     "medallion string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, passenger_count long, "
