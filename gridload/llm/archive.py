@@ -26,6 +26,9 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 RECORD_ID = "urn:page:"
 
+#: What a revisit record has in common with the one it refers to, as WARC/1.1 names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 
 @F.pandas_udf(BinaryType())
 def packed(payloads: pd.Series) -> pd.Series:
@@ -94,6 +97,7 @@ def header_block() -> Column:
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.lit(f"WARC-Date: {UNKNOWN_DATE}"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32(F.col("sha1"))),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), record_id("owner"))),
         F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("length")).cast("string")),

@@ -41,7 +41,8 @@ def failed_filters(documents: DataFrame, filters: Mapping[str, Column], repeats:
     tested = materialise(hashed.select("id", "part", "hash", letters.alias("failed")), "filter-failures")
 
     several = tested.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    texts = narrowed(hashed, several, "hash")
+    # Written first, so that the semi-join cannot move in front of the filter.
+    texts = materialise(narrowed(hashed, several, "hash"), "repeated-texts")
     first = texts.groupBy(F.col("hash").alias("first_hash"), F.col("text").alias("first_text")).agg(F.min("id").alias("first"))
     first = materialise(first, "first-copies")
     smaller = (F.col("hash") == F.col("first_hash")) & (F.col("text") == F.col("first_text")) & (F.col("first") < F.col("id"))

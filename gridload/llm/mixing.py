@@ -134,7 +134,9 @@ def mixed_documents(
         ),
         "mixing-plan",
     )
-    chosen = join_tree(documents.select(F.struct("*").alias("document"), *tree, F.col(id_column).alias("id")), cuts(slim, plan, names, seed), names)
+    # Written, so that its size is known: a small table is broadcast and documents stay where they are read.
+    limits = materialise(cuts(slim, plan, names, seed), "mixing-cuts")
+    chosen = join_tree(documents.select(F.struct("*").alias("document"), *tree, F.col(id_column).alias("id")), limits, names)
     copies = F.col("whole") + F.when(seeded_order(F.col("id"), F.col("whole"), seed) <= F.col("cut"), 1).otherwise(0)
     return chosen.where(copies > 0).select("document", F.explode(F.sequence(F.lit(1), copies)).alias("epoch"))
 

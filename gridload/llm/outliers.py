@@ -279,7 +279,8 @@ def quality_verdicts(
     estimate = first_estimate(vectors, names, floors)
     for _ in range(PASSES):
         estimate = materialise(next_estimate(vectors, estimate, names, floors), "outlier-estimates")
-    estimate = distance_scale(vectors, estimate, names)
+    # Written, so that its size is known and a small one is broadcast instead of gathering each part in one task.
+    estimate = materialise(distance_scale(vectors, estimate, names), "outlier-scales")
 
     distance = squared_distance(names) / F.col("scale")
     return (

@@ -31,7 +31,6 @@ MIN_TOXIC_DOCUMENTS = 4
 MIN_RATIO = 12.0
 
 STEM_LENGTHS = range(3, 11)
-MAX_TERMS = 1_000
 
 #: Allowed edits by length of the term; stems and shorter words must match exactly.
 EDITS = {5: 1, 9: 2}
@@ -205,7 +204,11 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2)
 
 
 def toxic_terms(training: DataFrame) -> dict[str, float]:
-    """The lexicon of a table of ``text`` and ``toxic``: terms with the logarithm of their ratio."""
+    """The lexicon of a table of ``text`` and ``toxic``: terms with the logarithm of their ratio.
+
+    Every term that is telling enough is in it; the table is a sample of
+    bounded size, and so is the lexicon.
+    """
     counts = {row.toxic: row["count"] for row in training.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return {}
@@ -218,7 +221,7 @@ def toxic_terms(training: DataFrame) -> dict[str, float]:
         training.where("toxic").select(F.explode(terms_of("text")).alias("term")).groupBy("term").count()
         .where(F.col("count") >= MIN_TOXIC_DOCUMENTS)
     )
-    toxic = {row.term: row["count"] for row in occurring.orderBy(F.desc("count"), "term").limit(50 * MAX_TERMS).collect()}
+    toxic = {row.term: row["count"] for row in occurring.orderBy(F.desc("count"), "term").collect()}
 
     @F.arrow_udf("array<string>")
     def known_terms_of(texts: pa.Array) -> pa.Array:
@@ -251,7 +254,7 @@ def most_telling(weights: dict[str, float], documents: dict[str, int]) -> dict[s
         stems = [term.removesuffix("*")[:n] + "*" for n in STEM_LENGTHS if n < len(term.removesuffix("*"))]
         if term not in general and not any(kept.get(stem, -9) >= weights[term] - 1 for stem in stems):
             kept[term] = weights[term]
-    return dict(sorted(kept.items(), key=lambda item: (-item[1] * documents[item[0]], item[0]))[:MAX_TERMS])
+    return dict(sorted(kept.items(), key=lambda item: (-item[1] * documents[item[0]], item[0])))
 
 
 def learn_toxicity(

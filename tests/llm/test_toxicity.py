@@ -1,10 +1,11 @@
 """The rude words and sentences in these tests are made up for them."""
 
 import random
+from itertools import product
 
 import pytest
 
-from gridload.llm.toxicity import Lexicon, hit_features, learn_toxicity
+from gridload.llm.toxicity import Lexicon, hit_features, learn_toxicity, toxic_terms
 
 TERMS = {"blorf": 4.0, "snargle": 3.0, "wretchedblob": 5.0, "zorp*": 2.0, "zo": 1.0}
 
@@ -72,3 +73,11 @@ def test_without_labels_or_documents(spark):
     model = learn_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert 0 <= documents.select(model.score(documents.text)).first()[0] <= 1
     assert documents.limit(0).select(model.score(documents.text)).count() == 0
+
+
+def test_every_telling_term_is_kept(spark):
+    # Made-up words that all begin differently, each in five toxic documents.
+    words = ["".join(letters) + "quol" for letters in product("abdefgiklmno", repeat=3)][:1_500]
+    toxic = [(" ".join(words[i : i + 50]), True) for i in range(0, len(words), 50)] * 5
+    kept = toxic_terms(spark.createDataFrame(toxic + [("plain text of some words", False)] * 400, "text string, toxic boolean"))
+    assert len({term[:3] for term in kept}) == len(words)

@@ -14,6 +14,8 @@ def test_archive_gives_back_every_record(spark):
     pages = [(3, "http://a", "é<html>"), (1, "http://b\r\nX: y", "é<html>"), (2, None, None), (5, "http://c", ""), (None, "http://d", "z"), (9, "u", "w" * 90_000)]
     headers, payloads = archive_tables(spark.createDataFrame(pages, "page_id long, url string, html string"), "page_id", "url", "html")
     assert payloads.count() == 4
+    for (header,) in headers.select("header").collect():
+        assert_valid_record(header)
     found = archived_records(headers, payloads).select(
         "*", header_field("WARC-Type").alias("type"), referred_key().alias("refers"), header_field("WARC-Payload-Digest").alias("digest")
     ).collect()
@@ -28,6 +30,17 @@ def test_archive_gives_back_every_record(spark):
         assert bytes(r.record) == r.header.encode() + body + b"\r\n\r\n"
 
 
+def assert_valid_record(header):
+    """The named fields that WARC/1.1 asks of a record, read line by line."""
+    version, *lines = header.removesuffix("\r\n\r\n").split("\r\n")
+    fields = dict(line.split(": ", 1) for line in lines)
+    assert version == "WARC/1.1" and len(fields) == len(lines)
+    assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type", "WARC-Target-URI"} <= fields.keys()
+    assert fields["WARC-Record-ID"][0] + fields["WARC-Record-ID"][-1] == "<>"
+    if fields["WARC-Type"] == "revisit":
+        assert fields["WARC-Profile"].endswith("/revisit/identical-payload-digest") and "WARC-Refers-To" in fields
+
+
 def test_exact_duplicates(spark):
     texts = {1: "a", 2: "a ", 3: "a", 4: None, 5: "", 6: "long " * 20_000, 7: "long " * 20_000, 8: "A"}
     rows = [(i, t, "x") for i, t in texts.items()]
@@ -51,3 +64,27 @@ def test_mix_meets_budgets_and_passes_shortages_to_siblings(spark):
     # The tiny source can give 100 tokens of its 750; its sibling takes over the other 650.
     assert tokens == {("x", "tiny"): 100, ("x", "big"): 1_400, ("y", None): 1_500}
     assert mixed_documents(frame.limit(0), levels, weights).count() == 0
+
+
+def test_mix_equals_a_plain_count(spark):
+    # Made-up sources of one-word documents: the budget of each is worked out by filling up its siblings in turn.
+    sizes = {("a", "p"): 300, ("a", "q"): 30, ("a", "r"): 3, ("b", "p"): 50, ("b", "s"): 200}
+    rows = [(n, "w", a, b, 1) for n, (a, b) in enumerate(path for path, count in sizes.items() for _ in range(count))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, top string, source string, epoch int")
+    weights = {"a": 1.0, "b": 2.0} | {"/".join(path): 1.0 for path in sizes}
+    mixed = mixed_documents(frame, {"top": F.col("top"), "source": F.col("source")}, weights, max_epochs=3, total_tokens=1_200)
+
+    def shared(budget, capacities):
+        left, open_nodes, out = budget, sorted(capacities, key=capacities.get), {}
+        for at, node in enumerate(open_nodes):
+            out[node] = min(capacities[node], left / (len(open_nodes) - at))
+            left -= out[node]
+        return out
+
+    roof = {path: 3 * count for path, count in sizes.items()}
+    # "b" can use 750 of its 800 tokens; "a" takes the other 50 over.
+    want = shared(450, {path: n for path, n in roof.items() if path[0] == "a"}) | shared(750, {path: n for path, n in roof.items() if path[0] == "b"})
+    found = {(r.top, r.source): r["count"] for r in mixed.groupBy("document.top", "document.source").count().collect()}
+    assert found.keys() == want.keys() and all(abs(found[path] - want[path]) <= 1 for path in want)
+    times = mixed.groupBy("document.doc_id").agg(F.count("*").alias("n"), F.countDistinct("epoch").alias("epochs"))
+    assert times.where("n != epochs or n > 3").isEmpty()
