@@ -26,8 +26,10 @@ from gridload.llm.staging import materialise
 #: Labelled documents that a model learns from at most, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 8_000
 
-#: A term must occur in so many toxic documents, and be so many times more frequent there.
+#: A term must occur in so many toxic documents and in this share of them, and be so many times more frequent there.
+#: Rarer terms are chance finds that fit the documents learned from and no others.
 MIN_TOXIC_DOCUMENTS = 4
+MIN_TOXIC_SHARE = 0.02
 MIN_RATIO = 12.0
 
 STEM_LENGTHS = range(3, 11)
@@ -219,7 +221,7 @@ def toxic_terms(training: DataFrame) -> dict[str, float]:
 
     occurring = (
         training.where("toxic").select(F.explode(terms_of("text")).alias("term")).groupBy("term").count()
-        .where(F.col("count") >= MIN_TOXIC_DOCUMENTS)
+        .where(F.col("count") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * counts[True]))
     )
     toxic = {row.term: row["count"] for row in occurring.orderBy(F.desc("count"), "term").collect()}
 
