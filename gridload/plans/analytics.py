@@ -108,11 +108,14 @@ def pickup_point_clusters(
     One row per centre: its position, the pickups assigned to it and their
     passengers.  The model is Spark ML's distributed k-means (k-means||
     initialisation), so no sample of the points passes through the driver.
+    Without pickups inside the map there are no centres.
     """
     t = trips(spark, tables_dir)
     pts = t.where(in_grid_box("pickup_longitude", "pickup_latitude", NYC)).select(
         "pickup_longitude", "pickup_latitude", "passenger_count"
     )
+    if pts.isEmpty():
+        return spark.createDataFrame([], "cluster int, centre_lon double, centre_lat double, pickups bigint, passengers bigint")
     assembled = VectorAssembler(
         inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features"
     ).transform(pts)

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridload.model import NYC
+from gridload.model import NYC, RAW_TRIP_SCHEMA
 from gridload.operators import approx, flows, graphs
 from gridload.operators.forecast import fit_profile, forecast
 from gridload.operators.load import cell_passenger_sum, load_factors
 from gridload.operators.trips import counted_endpoints
+from gridload.plans import analytics
 from gridload.plans.core import PICKUP
 from gridload.sources.trips import read_trip_records, typed_trips
 
@@ -165,3 +166,8 @@ def test_mis_dated_trips_do_not_stretch_the_history(spark):
     days = [f"2013-01-{d:02d} 10:00:00" for d in range(1, 15) for _ in range(1_000)] + ["2031-05-01 00:00:00"]
     ends = spark.createDataFrame([(d,) for d in days], "t string").selectExpr("cast(t as timestamp_ntz) as event_time")
     assert [str(day) for day in ordinary_span(ends).first()] == ["2013-01-01", "2013-01-14"]
+
+
+def test_no_pickups_give_no_demand_centres(spark, tmp_path):
+    spark.createDataFrame([], RAW_TRIP_SCHEMA).write.parquet(f"{tmp_path}/trip_records.parquet")
+    assert analytics.pickup_point_clusters(spark, str(tmp_path)).isEmpty()
