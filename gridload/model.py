@@ -184,3 +184,15 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("passenger_count", T.IntegerType()),
     ]
 )
+
+REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("time_text", T.StringType()),
+        T.StructField("time_sec", T.LongType()),
+        T.StructField("window_in_sec", T.LongType()),
+        T.StructField("grid_name", T.StringType()),
+    ]
+)

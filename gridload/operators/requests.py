@@ -59,8 +59,11 @@ def valid_grids(grids: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(requests: DataFrame, grids: DataFrame) -> DataFrame:
-    """Each request with its resolved action, centre, window and grid, and the first reason it fails."""
+def validate_requests(requests: DataFrame, grids: DataFrame, *kept: str) -> DataFrame:
+    """Each request with its resolved action, centre, window and grid, and the first reason it fails.
+
+    Columns named in ``kept`` stay beside them.
+    """
     action = trimmed("action")
     action = F.when(action.isin("PICKUP", "DROPOFF"), action)
     centre = F.coalesce(F.col("time_sec"), parse_time_point("time_text"))
@@ -72,6 +75,7 @@ def validate_requests(requests: DataFrame, grids: DataFrame) -> DataFrame:
         centre.cast("bigint").alias("centre_sec"),
         window.cast("bigint").alias("window_in_sec"),
         F.col("grid_name").alias("requested_grid"),
+        *kept,
     ).join(names, F.col("requested_grid") == F.col("valid_grid"), "left")
     reason = (
         F.when(F.col("action").isNull(), "action")
@@ -86,6 +90,7 @@ def validate_requests(requests: DataFrame, grids: DataFrame) -> DataFrame:
         "window_in_sec",
         F.col("valid_grid").alias("grid_name"),
         reason.alias("reason"),
+        *kept,
     )
 
 
@@ -105,20 +110,29 @@ def _tiles(lo: str, hi: str) -> Column:
     return F.sequence(_tile(F.col(lo)), _tile(F.col(hi)))
 
 
-def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) -> DataFrame:
-    """Passengers per (request, cell) for every valid request, in one pass over the trips."""
-    ok = validate_requests(requests, grids).where(F.col("reason").isNull())
+def answerable_requests(requests: DataFrame, grids: DataFrame, *kept: str) -> DataFrame:
+    """Every valid request with the first and last second it asks about (``lo``, ``hi``) and its grid."""
     half = F.least(F.shiftright("window_in_sec", 1), F.lit(LONGEST))
     centre = F.greatest(F.least("centre_sec", F.lit(LONGEST)), F.lit(-LONGEST))
+    return (
+        validate_requests(requests, grids, *kept)
+        .where(F.col("reason").isNull())
+        .join(valid_grids(grids), "grid_name")
+        .select(
+            "request_id", "action", "window_in_sec", (centre - half).alias("lo"), (centre + half).alias("hi"),
+            "min_lon", "max_lon", "min_lat", "max_lat", "cell_width", "cell_height", *kept,
+        )
+    )
+
+
+def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) -> DataFrame:
+    """Passengers per (request, cell) for every valid request, in one pass over the trips."""
     bits = F.lit(63)
     for size in reversed(BUCKET_BITS):
         bits = F.when(F.col("window_in_sec") <= MOST_BUCKETS * 2**size, size).otherwise(bits)
     keyed_reqs = (
-        ok.join(valid_grids(grids), "grid_name")
-        .select(
-            "request_id", "action", (centre - half).alias("lo"), (centre + half).alias("hi"), bits.alias("bits"),
-            "min_lon", "max_lon", "min_lat", "max_lat", "cell_width", "cell_height",
-        )
+        answerable_requests(requests, grids)
+        .withColumn("bits", bits)
         .withColumn("bucket", F.explode(F.sequence(_bucket(F.col("lo"), F.col("bits")), _bucket(F.col("hi"), F.col("bits")))))
     )
     sizes = F.array(*map(F.lit, (*BUCKET_BITS, 63)))

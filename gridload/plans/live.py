@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.model import NYC
+from gridload.model import NYC, REQUEST_SCHEMA
 from gridload.plans.core import PICKUP
 from gridload.session import fresh_dir
-from gridload.sources.tables import table_path
+from gridload.sources.tables import read_table, table_path
 from gridload.streaming import cabs, dedup, load
 from gridload.streaming.feed import read_event_feed
+from gridload.streaming.liveanswers import LiveAnswers
 from gridload.streaming.livesessions import LiveCabSessions
 from gridload.streaming.windows import WindowLoad
 
@@ -77,3 +78,13 @@ def live_cab_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = LiveCabSessions(fresh_dir(spark, "live-sessions"))
     job.run(_feed(spark, tables_dir, "shift_events"))
     return job.updates(spark)
+
+
+def live_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request of the ``live_requests`` feed answered from the last day of the event feed."""
+    job = LiveAnswers(fresh_dir(spark, "live-answers"))
+    requests = read_event_feed(spark, table_path(tables_dir, "live_requests"), schema=REQUEST_SCHEMA)
+    feeds = requests, _feed(spark, tables_dir), read_table(spark, tables_dir, "map_grids")
+    job.run(*feeds)
+    job.close(*feeds)
+    return job.answers(spark)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from gridload.functions.grid import in_grid_box, x_index, y_index
 from gridload.functions.parsing import trimmed
@@ -14,7 +15,9 @@ from gridload.model import EVENT_SCHEMA, NYC, Grid
 from gridload.sources.tables import read_if_present
 
 
-def read_event_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_event_feed(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = EVENT_SCHEMA
+) -> DataFrame:
     """A stream of the event files (Parquet, ``EVENT_SCHEMA``) in a folder, or of one file.
 
     Files that arrive in the order of ``received_at`` may be taken a few at a
@@ -23,7 +26,7 @@ def read_event_feed(spark: SparkSession, path: str, max_files_per_trigger: int |
     # As a pattern the path may name a file too; it matches that one name only.
     path = path.rstrip("/")
     path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridload.plans.reference_sql import _d, x_idx, y_idx
+from gridload.plans.reference_sql import REQUEST_VALIDATION_SQL, _d, x_idx, y_idx
 from gridload.model import NYC
 
 FIRST_COPIES_SQL = """SELECT event_id, medallion, event_type, event_time, received_at, longitude, latitude, passenger_count
@@ -80,6 +80,26 @@ SELECT medallion, event_id AS pickup_event_id, n_id AS dropoff_event_id, event_t
        CAST(floor(epoch_us(n_time) / 1000000 - epoch_us(event_time) / 1000000) AS BIGINT) AS duration_sec
 FROM o WHERE kind = 'PICKUP' AND n_kind = 'DROPOFF'"""
 
+LIVE_REQUEST_ANSWERS_SQL = f"""WITH v AS ({REQUEST_VALIDATION_SQL.replace('load_requests', 'live_requests')}),
+req AS (
+  SELECT v.request_id, v.action, q.requested_at, v.centre_sec - v.window_in_sec // 2 AS lo, v.centre_sec + v.window_in_sec // 2 AS hi,
+         g.min_lon, g.max_lon, g.min_lat, g.max_lat, g.cells_x, g.cells_y
+  FROM v JOIN live_requests q USING (request_id) JOIN map_grids g ON g.grid_name = v.grid_name WHERE v.reason IS NULL
+),
+heard AS (
+  SELECT r.*, {_TRIM} AS event_action, CAST(floor(epoch(event_time)) AS BIGINT) AS s, longitude AS lon, latitude AS lat, passenger_count AS p,
+         row_number() OVER (PARTITION BY request_id, event_id ORDER BY received_at) AS copy
+  FROM req r JOIN trip_events e ON e.received_at BETWEEN r.requested_at - INTERVAL 24 HOUR AND r.requested_at
+)
+SELECT request_id,
+       CAST(floor((lon - min_lon) / ((max_lon - min_lon) / cells_x)) AS INTEGER) AS x_index,
+       CAST(floor((lat - min_lat) / ((max_lat - min_lat) / cells_y)) AS INTEGER) AS y_index,
+       count(*) AS events, CAST(coalesce(sum(p), 0) AS BIGINT) AS value
+FROM heard
+WHERE copy = 1 AND event_action = action AND s BETWEEN lo AND hi AND NOT isnan(lon) AND NOT isnan(lat)
+  AND lon BETWEEN min_lon AND max_lon AND lat BETWEEN min_lat AND max_lat
+GROUP BY 1, 2, 3"""
+
 REFERENCE_SQL = {
     "stream_event_dedup": FIRST_COPIES_SQL,
     "load_factors_streaming": LIVE_PICKUP_DROPOFF_LOAD_SQL,
@@ -89,4 +109,5 @@ REFERENCE_SQL = {
     "stream_late_events": LATE_EVENTS_SQL,
     "stream_cab_sessions": CAB_SESSIONS_SQL,
     "stream_trip_assembly": TRIP_ASSEMBLY_SQL,
+    "live_request_answers": LIVE_REQUEST_ANSWERS_SQL,
 }

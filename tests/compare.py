@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("trip_records", "trip_lines", "trip_events", "load_requests", "map_grids", "map_zones", "shift_events")
+TABLES = ("trip_records", "trip_lines", "trip_events", "load_requests", "live_requests", "map_grids", "map_zones", "shift_events")
 
 
 def _norm(v):
