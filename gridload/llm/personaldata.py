@@ -74,17 +74,26 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+#: Spaces in numbers: plain, no-break and narrow no-break.
+SPACES = " \u00a0\u202f"
+
 #: Passages that may hold a span in another form: numbers with separators, or words with "at" and "dot".
-#: A number with a letter after it ("3rd") ends the passage before it.
-NUMBERS = re.compile(r"(?<![A-Za-z0-9.])[(\[+]?[0-9]++(?![A-Za-z])(?:[ ().\[\]/-]{1,3}[0-9]++(?![A-Za-z]))*+")
+#: A number with a letter after it ("3rd") ends the passage before it; one may follow a word such as "fax" directly.
+NUMBERS = re.compile(
+    r"(?<![0-9])(?<![0-9]\.)(?:(?<![A-Za-z])|(?i:(?<=tel)|(?<=fax)|(?<=phone)|(?<=mobile)|(?<=call)))"
+    rf"[(\[+]?[0-9]++(?![A-Za-z])(?:[{SPACES}().\[\]/-]{{1,3}}[0-9]++(?![A-Za-z]))*+"
+)
+#: An address starts where its run of characters starts, and a part of its domain ends before another "-at-", so that
+#: the search takes time in proportion to the text.
+PART = r"(?:(?!-(?:at|AT|At)-)[A-Za-z0-9-])+"
 SPELLED = re.compile(
-    r"[A-Za-z0-9._%+-]{1,64} {0,2}[\[({]? {0,1}(?:(?<![A-Za-z])(?:at|AT)(?![A-Za-z])|@) {0,1}[\])}]? {0,2}[A-Za-z0-9-]{1,63}"
-    r"(?: {0,2}[\[({]? {0,1}(?:dot|DOT|\.) {0,1}[\])}]? {0,2}[A-Za-z0-9-]{1,63}){1,6}"
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+ {0,2}[\[({]? {0,1}(?:(?<![A-Za-z])(?:at|AT|At)(?![A-Za-z])|@) {0,1}[\])}]? {0,2}"
+    rf"{PART}(?: {{0,2}}[\[({{]? {{0,1}}(?:dot|DOT|Dot|\.) {{0,1}}[\])}}]? {{0,2}}{PART})+"
 )
 #: What every spelled-out address holds, so that other texts need no search for them.
-AT = re.compile(r"@|(?<![A-Za-z])(?:at|AT)(?![A-Za-z])")
+AT = re.compile(r"@|(?<![A-Za-z])(?:at|AT|At)(?![A-Za-z])")
 BRACKETED = re.compile(r"[\[({] ?[@.] ?[\])}]")
-ANOTHER_PART = re.compile(r" ?[\[({]? ?(?:dot|DOT|\.) ?[\])}]? ?[A-Za-z0-9]")
+ANOTHER_PART = re.compile(r" ?[\[({]? ?(?:dot|DOT|Dot|\.) ?[\])}]? ?[A-Za-z0-9]")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9\s]")
 
 #: Longest span of the field, in tokens.
@@ -113,8 +122,11 @@ def features(text: str, start: int, end: int) -> list[float]:
     spelled = any(w.lower() in ("at", "dot") for w in words) and (any(c in own for c in "[({") or any(w.lower() == "dot" for w in words))
     spelled = spelled or BRACKETED.search(own) is not None
     phone = not words and widths[-3:] == [3, 3, 4] and widths[:-3] in ([], [1], [2], [3])
+    beside = text[end : end + 2].strip(SPACES + ".-)]")[:1].isdigit() or before[-2:].strip(SPACES + ".-([")[-1:].isdigit()
+    # Numbers with a leading zero that stand alone: five pairs, or an area code and a subscriber's number.
+    trunk = not words and not beside and digits[:1] == "0" and (widths == [2] * 5 or len(widths) == 2 and 3 <= widths[0] <= 5 <= widths[1] <= 8)
     cues = [CUES.get(w.lower()) for w in re.findall("[A-Za-z]+", before)[-3:]]
-    separators = {c for c in own if not c.isalnum()} - {" "}
+    separators = {c for c in own if not c.isalnum()} - set(SPACES)
     return [
         1.0,
         float(ats == 1 and dots >= 1 and spelled),
@@ -124,13 +136,13 @@ def features(text: str, start: int, end: int) -> list[float]:
         float(12 <= len(digits) <= 19 and not words and passes_luhn(digits)),
         float(12 <= len(digits) <= 19 and not words and not passes_luhn(digits)),
         float(len(groups) >= 3 and set(widths[:-1]) == {4}),
-        float(phone),
+        float(phone or trunk),
         float(9 <= len(digits) <= 15),
         float(len(digits) < 7),
         float(len(groups) == 1),
         float(own[0] in "(+" and len(groups) > 1),
         float(bool(separators - set(".()[]-+@{}"))),
-        float(not phone and (text[end : end + 2].strip(" .-)]")[:1].isdigit() or before[-2:].strip(" .-([")[-1:].isdigit())),
+        float(not phone and beside),
         float(bool(words) and ANOTHER_PART.match(text, end) is not None),
         float(bool(words) and words[-1].lower() in ("at", "dot") and own.endswith(words[-1])),
         *(float(kind in cues) for kind in range(len(KINDS))),
@@ -230,6 +242,7 @@ def written_passages(count: int, seed: int = 7) -> Iterator[tuple[str, int | Non
             (1, "server", pick.choice(["[.]", " . ", ". "]).join(str(pick.randint(0, 255)) for _ in range(4))),
             (2, "card", pick.choice([".", "  ", " - ", "/"]).join(re.findall("....", card(True)))),
             (3, "call", pick.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "({}) {} {}", "001 {} {} {}"]).format(number(3), number(3), number(4))),
+            (3, "call", pick.choice([f"0{number(2)} {number(7)}", f"0{number(3)}/{number(6)}", " ".join(["0" + number(1), *(number(2) for _ in range(4))])])),
             (None, "", pick.choice([card(False), " ".join(re.findall("....", card(False))), number(pick.randint(7, 14))])),
             (None, "", pick.choice([f"20{number(2)}-0{number(1)}-1{number(1)} 1{number(1)}:{number(2)}", f"{number(2)}.{number(1)}.{number(4)} {number(3)}", f"{number(4)}/{number(4)}"])),
             (None, "", f"{word()} at {word()}. {word().title()} {word()}"),

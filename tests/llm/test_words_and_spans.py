@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -72,6 +73,31 @@ def test_spelled_addresses_need_no_other_at_in_the_text(address):
     assert [text[start:end] for start, _, end in found_spans(text, trained_weights())[1]] == [address]
 
 
+@pytest.mark.parametrize("text, found", [
+    ("Tel.980 555 2833", "980 555 2833"), ("fax980-555-2833", "980-555-2833"), ("tel 030 1234567", "030 1234567"),
+    ("appelez 01 23 45 67 89 demain", "01 23 45 67 89"), ("ruf 980\u00a0555\u00a02833 an", "980\u00a0555\u00a02833"),
+    ("Ann At Mail Dot Example Dot Com", "Ann At Mail Dot Example Dot Com"),
+    ("a@b dot c dot d dot e dot f dot g dot h dot i dot com", "a@b dot c dot d dot e dot f dot g dot h dot i dot com"),
+    ("an " + "x" * 90 + " at mail dot com", "x" * 90 + " at mail dot com"),
+])
+def test_numbers_and_addresses_in_further_forms(text, found):
+    assert [text[start:end] for start, _, end in found_spans(text, trained_weights())[1]] == [found]
+
+
+@pytest.mark.parametrize("text", [
+    "v1.5 2013 06", "am 01.02.2013 10:30 Uhr", "01 02 03 04 05 06 07 08 09 10 11 12", "x980-555-2833", "0.5 1234567", "Seite 12 34 56",
+])
+def test_other_numbers_are_left_alone(text):
+    assert found_spans(text, trained_weights()) == ([], [])
+
+
+@pytest.mark.parametrize("unit", ["-at-a", "a at ", "dot", "a@b ", "0 1", "a.b-"])
+def test_long_runs_take_time_in_proportion(unit):
+    start = time.process_time()
+    found_spans("x at " + unit * 20_000, trained_weights())
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("text", ["sieh bob@host. Der Hund", "Das Wasser. Dann der Rat. Dort", "look at home. The end", "5 @ 3. Juli"])
 def test_sentences_are_no_addresses(text):
     assert found_spans(text, trained_weights()) == ([], [])
