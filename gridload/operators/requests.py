@@ -5,7 +5,7 @@ every request whose window holds its time and whose grid box holds its point.
 Both sides are keyed by time buckets and joined on equal keys; the exact tests
 run on matched pairs only.  Buckets come in a few sizes, and a request uses the
 smallest that covers its window in a handful, so a window of any width costs a
-few rows.  Trip ends are summed after the join, when only those that some
+few rows.  Trip ends get a bucket of each size that some request uses.  Trip ends are summed after the join, when only those that some
 request asks about are left.
 """
 
@@ -20,8 +20,11 @@ from gridload.functions.timepoint import parse_time_point
 from gridload.operators.trips import endpoints
 from gridload.sinks.documents import document_json, load_factor_entries
 
-#: Bucket sizes in seconds as powers of two: about an hour, 1.5 days and 48 days; beyond, one bucket holds all.
+#: Bucket sizes in seconds as powers of two: about an hour, 1.5 days and 48 days.
 BUCKET_BITS = (12, 17, 22)
+#: Wider requests look at all times, dealt over this many shares.
+ALL_TIMES = 63
+SHARES = 64
 MOST_BUCKETS = 16
 LONGEST = 2**62
 
@@ -98,9 +101,9 @@ def _tile(v: Column) -> Column:
     return F.floor(v)
 
 
-def _bucket(second: Column, bits: Column) -> Column:
-    """The bucket of a time, shifting by a power of two; with bits beyond the sizes all times share bucket 0."""
-    found = F.lit(0).cast("bigint")
+def _bucket(second: Column, bits: Column, share: Column) -> Column:
+    """The bucket of a time, shifting by a power of two; where all times count, its share."""
+    found = share
     for size in BUCKET_BITS:
         found = F.when(bits == size, F.shiftright(second, size)).otherwise(found)
     return found
@@ -126,22 +129,24 @@ def answerable_requests(requests: DataFrame, grids: DataFrame, *kept: str) -> Da
 
 
 def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) -> DataFrame:
-    """Passengers per (request, cell) for every valid request, in one pass over the trips."""
-    bits = F.lit(63)
+    """Passengers per (request, cell) for every valid request, in one pass over the trips.
+
+    The requests are read at once to see which of the few bucket sizes they use.
+    """
+    bits = F.lit(ALL_TIMES)
     for size in reversed(BUCKET_BITS):
         bits = F.when(F.col("window_in_sec") <= MOST_BUCKETS * 2**size, size).otherwise(bits)
-    keyed_reqs = (
-        answerable_requests(requests, grids)
-        .withColumn("bits", bits)
-        .withColumn("bucket", F.explode(F.sequence(_bucket(F.col("lo"), F.col("bits")), _bucket(F.col("hi"), F.col("bits")))))
-    )
-    sizes = F.array(*map(F.lit, (*BUCKET_BITS, 63)))
+    sized = answerable_requests(requests, grids).withColumn("bits", bits)
+    used = [row.bits for row in sized.select("bits").distinct().collect()] or [ALL_TIMES]
+    first = _bucket(F.col("lo"), F.col("bits"), F.lit(0).cast("bigint"))
+    last = _bucket(F.col("hi"), F.col("bits"), F.lit(SHARES - 1).cast("bigint"))
+    keyed_reqs = sized.withColumn("bucket", F.explode(F.sequence(first, last)))
     points = (
         endpoints(trips)
         .where(F.col("event_time").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull())
         .select("action", epoch_seconds("event_time").alias("second"), "lon", "lat", "passengers")
-        .withColumn("bits", F.explode(sizes))
-        .withColumn("bucket", _bucket(F.col("second"), F.col("bits")))
+        .withColumn("bits", F.explode(F.array(*map(F.lit, used))))
+        .withColumn("bucket", _bucket(F.col("second"), F.col("bits"), F.pmod("second", F.lit(SHARES))))
     )
     matched = points.join(keyed_reqs, ["action", "bits", "bucket"]).where(
         F.col("second").between(F.col("lo"), F.col("hi"))

@@ -2,7 +2,8 @@
 
 Each job reads the folder's ``trip_records`` table (and, where named, the
 ``map_grids`` and ``load_requests`` tables) and returns a lazy DataFrame,
-except the graph jobs, which iterate and so run Spark jobs while planning.
+except the graph jobs, which iterate, and the request batches, which look at
+the requests first; these run Spark jobs while planning.
 """
 
 from __future__ import annotations
