@@ -1,9 +1,9 @@
 """Graph algorithms over grid cells, as iterated DataFrame joins.
 
 Both graphs have grid cells as nodes, so their size is bounded by the grid,
-not by the trips.  Each iteration is a join and an aggregate; lineage is cut
-with ``checkpoint()`` into the session's checkpoint folder so long runs keep
-small plans and survive lost executors.
+not by the trips.  Each iteration is a join and an aggregate, whose rows are
+written to the session's checkpoint folder, so long runs keep small plans and
+survive lost executors.
 """
 
 from __future__ import annotations
@@ -11,14 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.session import checkpoint_root
+from gridload.session import fresh_dir
 
 _NEIGHBOURS = ((1, 0), (-1, 0), (0, 1), (0, -1))
 
 
 def cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The same rows, written and read again.
+
+    ``checkpoint()`` would keep Spark's estimate of their size.  A join
+    multiplies the estimates of its sides, so over many rounds the number
+    becomes so long that it fills the driver's memory.
+    """
+    path = fresh_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def hotspot_regions(load: DataFrame, threshold: int = 10, max_iterations: int = 10_000) -> DataFrame:

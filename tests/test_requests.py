@@ -61,3 +61,10 @@ def test_unfinished_graph_results_are_errors(spark):
     flows = spark.createDataFrame([(0, 0, 1, 0, 5), (1, 0, 2, 0, 3), (2, 0, 0, 0, 1), (0, 0, 2, 0, 9)], "from_x int, from_y int, to_x int, to_y int, passengers long")
     with pytest.raises(RuntimeError):
         flow_rank(flows, max_iterations=5)
+
+
+def test_rounds_do_not_lengthen_the_size_estimate(spark):
+    row = spark.createDataFrame([(i, 0, 20) for i in range(60)], "x_index int, y_index int, value long")
+    regions = hotspot_regions(row, 10)
+    assert regions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**500
+    assert {(r.region_x, r.region_cells, r.region_value) for r in regions.collect()} == {(0, 60, 1200)}
