@@ -130,55 +130,38 @@ def flow_rank(
     ``score_v = (1 - d) / N + d * (D / N + sum_u score_u * w_uv / W_u)``, where
     ``W_u`` is u's total outgoing weight and ``D`` the summed score of nodes
     without outgoing edges.  Power iteration until the L1 change is below
-    ``tolerance``.
+    ``tolerance``.  The scores, one per cell, are sent to the edges, which stay
+    where they are.
     """
-    edges = flows.where(F.col("passengers") > 0).select(
-        F.struct(F.col("from_x").alias("x"), F.col("from_y").alias("y")).alias("u"),
-        F.struct(F.col("to_x").alias("x"), F.col("to_y").alias("y")).alias("v"),
-        F.col("passengers").cast("double").alias("w"),
+    edges = cut(
+        flows.where(F.col("passengers") > 0).select("from_x", "from_y", "to_x", "to_y", F.col("passengers").cast("double").alias("w"))
+    )
+    out = edges.groupBy("from_x", "from_y").agg(F.sum("w").alias("out_weight"))
+    edges = cut(edges.join(out, ["from_x", "from_y"]).select("from_x", "from_y", "to_x", "to_y", (F.col("w") / F.col("out_weight")).alias("p")))
+    ends = F.array(
+        *(F.struct(F.col(f"{end}_x").alias("x_index"), F.col(f"{end}_y").alias("y_index"), F.lit(end == "to").alias("is_last")) for end in ("from", "to"))
     )
-    out_w = edges.groupBy("u").agg(F.sum("w").alias("out_weight"))
-    edges = cut(edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")))
-    nodes = cut(edges.select(F.col("u").alias("n")).union(edges.select(F.col("v").alias("n"))).distinct())
+    nodes = cut(edges.select(F.inline(ends)).groupBy("x_index", "y_index").agg(F.min("is_last").alias("is_last")))
     n = nodes.count()
     if n == 0:
         return flows.sparkSession.createDataFrame([], "x_index int, y_index int, score double")
-    sources = cut(out_w.select(F.col("u").alias("n"), F.lit(True).alias("has_out")))
-    scores = cut(nodes.select("n", F.lit(1.0 / n).alias("score")))
+    scores = nodes.withColumn("score", F.lit(1.0 / n))
     base = (1.0 - damping) / n
     for i in range(1, max_iterations + 1):
-        dangling = (
-            scores.join(sources, "n", "left")
-            .where(F.col("has_out").isNull())
-            .agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
-            .scalar()
-        )
+        dangling = scores.where("is_last").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         inflow = (
-            edges.join(scores.select(F.col("n").alias("u"), "score"), "u")
-            .groupBy(F.col("v").alias("n"))
+            edges.join(F.broadcast(scores.select(F.col("x_index").alias("from_x"), F.col("y_index").alias("from_y"), "score")), ["from_x", "from_y"])
+            .groupBy(F.col("to_x").alias("x_index"), F.col("to_y").alias("y_index"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         )
-        new = nodes.join(inflow, "n", "left").select(
-            "n",
-            (
-                F.lit(base)
-                + F.lit(damping) * (dangling / F.lit(float(n)) + F.coalesce("inflow", F.lit(0.0)))
-            ).alias("score"),
-        )
-        new = cut(new)
+        score = F.lit(base) + F.lit(damping) * (dangling / F.lit(float(n)) + F.coalesce("inflow", F.lit(0.0)))
+        new = cut(nodes.join(inflow, ["x_index", "y_index"], "left").select("x_index", "y_index", "is_last", score.alias("score")))
+        settled = False
         if i % check_every == 0:
-            delta = (
-                new.join(scores.select("n", F.col("score").alias("old")), "n")
-                .agg(F.sum(F.abs(F.col("score") - F.col("old"))))
-                .first()[0]
-            )
-            scores = new
-            if delta is not None and delta < tolerance:
-                break
-        else:
-            scores = new
-    else:
-        raise RuntimeError(f"scores did not settle in {max_iterations} rounds")
-    return scores.select(
-        F.col("n.x").alias("x_index"), F.col("n.y").alias("y_index"), F.col("score")
-    )
+            old = scores.select("x_index", "y_index", F.col("score").alias("old"))
+            delta = new.join(old, ["x_index", "y_index"]).agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+            settled = delta is not None and delta < tolerance
+        scores = new
+        if settled:
+            return scores.select("x_index", "y_index", "score")
+    raise RuntimeError(f"scores did not settle in {max_iterations} rounds")
