@@ -1,31 +1,27 @@
 """Logged load requests and the grid catalogue: validation and batch answers.
 
-Answering many requests in one pass is a range join: each trip end counts for
-every request whose window holds its time and whose grid box holds its point.
-Both sides are keyed by time buckets and joined on equal keys; the exact tests
-run on matched pairs only.  Buckets come in a few sizes, and a request uses the
-smallest that covers its window in a handful, so a window of any width costs a
-few rows.  Trip ends get a bucket of each size that some request uses.  Trip ends are summed after the join, when only those that some
-request asks about are left.
+Requests on one grid and action share a map.  Trip ends are placed on each map
+in use once, however many requests there are, and dealt out by cell.  A share
+of a map reads its trip ends cell by cell in order of time and adds up their
+passengers as it goes.  The answer of a request in a cell is the difference
+of two such sums, at the end and before the start of its window.  So the work
+grows with the trips and with the rows of the answers, not with their product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.grid import cell_index
 from gridload.functions.parsing import epoch_seconds, trimmed
 from gridload.functions.timepoint import parse_time_point
 from gridload.operators.trips import endpoints
+from gridload.operators.windowsums import NO_CELL, window_sums
 from gridload.sinks.documents import document_json, load_factor_entries
 
-#: Bucket sizes in seconds as powers of two: about an hour, 1.5 days and 48 days.
-BUCKET_BITS = (12, 17, 22)
-#: Wider requests look at all times, dealt over this many shares.
-ALL_TIMES = 63
-SHARES = 64
-MOST_BUCKETS = 16
+#: Parts that the cells of a map are dealt into; each reads all requests on the map.
+SHARES = 48
 LONGEST = 2**62
 
 
@@ -101,14 +97,6 @@ def _tile(v: Column) -> Column:
     return F.floor(v)
 
 
-def _bucket(second: Column, bits: Column, share: Column) -> Column:
-    """The bucket of a time, shifting by a power of two; where all times count, its share."""
-    found = share
-    for size in BUCKET_BITS:
-        found = F.when(bits == size, F.shiftright(second, size)).otherwise(found)
-    return found
-
-
 def _tiles(lo: str, hi: str) -> Column:
     return F.sequence(_tile(F.col(lo)), _tile(F.col(hi)))
 
@@ -122,47 +110,51 @@ def answerable_requests(requests: DataFrame, grids: DataFrame, *kept: str) -> Da
         .where(F.col("reason").isNull())
         .join(valid_grids(grids), "grid_name")
         .select(
-            "request_id", "action", "window_in_sec", (centre - half).alias("lo"), (centre + half).alias("hi"),
+            "request_id", "action", "grid_name", (centre - half).alias("lo"), (centre + half).alias("hi"),
             "min_lon", "max_lon", "min_lat", "max_lat", "cell_width", "cell_height", *kept,
         )
     )
 
 
 def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) -> DataFrame:
-    """Passengers per (request, cell) for every valid request, in one pass over the trips.
-
-    The requests are read at once to see which of the few bucket sizes they use.
-    """
-    bits = F.lit(ALL_TIMES)
-    for size in reversed(BUCKET_BITS):
-        bits = F.when(F.col("window_in_sec") <= MOST_BUCKETS * 2**size, size).otherwise(bits)
-    sized = answerable_requests(requests, grids).withColumn("bits", bits)
-    used = [row.bits for row in sized.select("bits").distinct().collect()] or [ALL_TIMES]
-    first = _bucket(F.col("lo"), F.col("bits"), F.lit(0).cast("bigint"))
-    last = _bucket(F.col("hi"), F.col("bits"), F.lit(SHARES - 1).cast("bigint"))
-    keyed_reqs = sized.withColumn("bucket", F.explode(F.sequence(first, last)))
+    """Passengers per (request, cell) for every valid request, in one pass over the trips."""
+    asked = answerable_requests(requests, grids)
+    grid = ["min_lon", "max_lon", "min_lat", "max_lat", "cell_width", "cell_height"]
+    maps = (
+        asked.groupBy("grid_name", "action", *grid)
+        .agg(F.min("lo").alias("first"), F.max("hi").alias("last"))
+        .withColumn("map", F.row_number().over(Window.orderBy("grid_name", "action")))
+    )
+    windows = asked.join(maps.select("grid_name", "action", "map"), ["grid_name", "action"]).select(
+        "map", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"), F.lit(NO_CELL).alias("cell"),
+        F.col("lo").alias("second"), F.col("hi").alias("until"), F.col("request_id").alias("amount"),
+    )
+    # Points beyond every index keep a place of their own.
+    x, y = (
+        F.coalesce(cell_index(value, F.col(origin), F.col(size)), F.lit(-1)).cast("bigint")
+        for value, origin, size in (("lon", "min_lon", "cell_width"), ("lat", "min_lat", "cell_height"))
+    )
     points = (
         endpoints(trips)
-        .where(F.col("event_time").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull())
         .select("action", epoch_seconds("event_time").alias("second"), "lon", "lat", "passengers")
-        .withColumn("bits", F.explode(F.array(*map(F.lit, used))))
-        .withColumn("bucket", _bucket(F.col("second"), F.col("bits"), F.pmod("second", F.lit(SHARES))))
-    )
-    matched = points.join(keyed_reqs, ["action", "bits", "bucket"]).where(
-        F.col("second").between(F.col("lo"), F.col("hi"))
-        & F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
-        & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
-    )
-    return (
-        matched.select(
-            "request_id",
-            cell_index("lon", F.col("min_lon"), F.col("cell_width")).alias("x_index"),
-            cell_index("lat", F.col("min_lat"), F.col("cell_height")).alias("y_index"),
-            "passengers",
+        .join(F.broadcast(maps), "action")
+        .where(
+            F.col("second").between(F.col("first"), F.col("last"))
+            & F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
+            & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
         )
-        .groupBy("request_id", "x_index", "y_index")
-        .agg(F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("value"))
+        .select("map", (x * 2**32 + y).alias("cell"), "second", F.coalesce("passengers", F.lit(0)).cast("bigint").alias("amount"))
+        .select("map", F.pmod(F.hash("cell"), F.lit(SHARES)).alias("share"), "cell", "second", F.lit(0).cast("bigint").alias("until"), "amount")
+    )
+    answers = (
+        windows.union(points)
+        .repartition("map", "share")
+        .sortWithinPartitions("map", "share", "cell", "second")
+        .mapInArrow(window_sums, "request_id bigint, cell bigint, value bigint")
     )
+    x, y = F.shiftright(F.col("cell") + 1, 32), F.pmod(F.col("cell") + 1, F.lit(2**32)) - 1
+    index = lambda number: F.nullif(number.cast("int"), F.lit(-1))
+    return answers.select("request_id", index(x).alias("x_index"), index(y).alias("y_index"), "value")
 
 
 def request_documents(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gridload.functions.parsing import truncated
 from gridload.operators.graphs import flow_rank, hotspot_regions
 from gridload.operators.requests import answer_requests, load_factors_all_grids, request_documents
+from gridload.operators.windowsums import NO_CELL, window_sums
 
 import pytest
 
@@ -68,3 +69,23 @@ def test_rounds_do_not_lengthen_the_size_estimate(spark):
     regions = hotspot_regions(row, 10)
     assert regions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**500
     assert {(r.region_x, r.region_cells, r.region_value) for r in regions.collect()} == {(0, 60, 1200)}
+
+
+def test_trip_ends_are_placed_once_however_many_requests_count_them(tables):
+    trips, requests, grids = tables
+    many = requests.where("request_id = 2").drop("request_id").crossJoin(requests.sparkSession.range(500).withColumnRenamed("id", "request_id"))
+    answers = answer_requests(trips, many, grids)
+    assert {(r.value, r.n) for r in answers.groupBy("value").agg(F.count("*").alias("n")).collect()} == {(5, 500)}
+    joined = [line for line in answers._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line and "second" in line]
+    assert joined and all("first" in line and "lo#" not in line for line in joined)
+
+
+def test_windows_over_several_batches():
+    # Made-up amounts of one cell in batches of two, and of a cell that no window holds.
+    import pyarrow as pa
+
+    rows = [(1, 0, NO_CELL, 5, 7, 41), (1, 0, NO_CELL, 0, 9, 42), (1, 0, 3, 4, 0, 1), (1, 0, 3, 5, 0, 2), (1, 0, 3, 5, 0, 4), (1, 0, 3, 7, 0, 8), (1, 0, 3, 8, 0, 16), (1, 0, 4, 10, 0, 32), (2, 0, 4, 5, 0, 64)]
+    rows.insert(8, (2, 0, NO_CELL, 5, 5, 43))
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + 2])], list("abcdef")) for i in range(0, len(rows), 2)]
+    found = [tuple(row.values()) for batch in window_sums(batches) for row in batch.to_pylist()]
+    assert sorted(found) == [(41, 3, 14), (42, 3, 31), (43, 4, 64)]
