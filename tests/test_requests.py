@@ -76,8 +76,17 @@ def test_trip_ends_are_placed_once_however_many_requests_count_them(tables):
     many = requests.where("request_id = 2").drop("request_id").crossJoin(requests.sparkSession.range(500).withColumnRenamed("id", "request_id"))
     answers = answer_requests(trips, many, grids)
     assert {(r.value, r.n) for r in answers.groupBy("value").agg(F.count("*").alias("n")).collect()} == {(5, 500)}
+    assert placed_once(answers)
+
+
+def placed_once(answers):
+    """Whether trip ends meet the span of a map's requests, and no single request."""
     joined = [line for line in answers._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line and "second" in line]
-    assert joined and all("first" in line and "lo#" not in line for line in joined)
+    return bool(joined) and all("first" in line and "lo#" not in line for line in joined)
+
+
+def test_documents_are_made_from_trip_ends_placed_once(tables):
+    assert placed_once(request_documents(*tables))
 
 
 def test_windows_over_several_batches():
