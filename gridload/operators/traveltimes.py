@@ -64,10 +64,14 @@ def shortest_routes(edges: DataFrame, most_hops: int) -> DataFrame:
             .where("start != end")
             .select("start", "end", (F.col("so_far") + F.col("seconds")).alias("seconds"), F.lit(True).alias("changed"))
         )
-        # Of equal routes the known one comes first, so nothing changes without becoming shorter.
+        # Of equal routes the known one comes first, so nothing changes without becoming shorter.  As one number,
+        # seconds and mark are compared where routes are made; Spark would have to sort them all to compare structs.
         known = routes.withColumn("changed", F.lit(False))
-        best = F.min(F.struct("seconds", "changed"))
-        routes = cut(known.union(longer).groupBy("start", "end").agg(best.alias("best")).select("start", "end", "best.*"))
+        best = F.min(F.col("seconds") * 2 + F.col("changed").cast("int")).alias("best")
+        routes = cut(
+            known.union(longer).groupBy("start", "end").agg(best)
+            .select("start", "end", F.shiftright("best", 1).alias("seconds"), (F.col("best") % 2 == 1).alias("changed"))
+        )
     raise RuntimeError(f"routes of more than {most_hops} hops still became shorter")
 
 

@@ -104,3 +104,11 @@ def test_unsettled_routes_are_an_error(spark):
 @pytest.mark.parametrize("job", [pooling.poolable_trips_per_cell, waits.next_fare_wait, traveltimes.travel_times])
 def test_no_trips_give_no_rows(spark, job):
     assert job(spark.createDataFrame([], TRIPS), NYC).isEmpty()
+
+
+def test_routes_are_compared_without_sorting_them(spark, monkeypatch):
+    plans, cut = [], traveltimes.cut
+    monkeypatch.setattr(traveltimes, "cut", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or cut(rows))
+    line = spark.createDataFrame([(i, i + 1, 5) for i in range(3)], "start int, end int, seconds long")
+    assert {(r.start, r.end, r.seconds) for r in traveltimes.shortest_routes(line, 4).collect()} == {(a, b, 5 * (b - a)) for a in range(4) for b in range(a + 1, 4)}
+    assert len(plans) > 2 and not any("SortAggregate" in plan for plan in plans)
