@@ -31,6 +31,9 @@ from gridload.streaming.feed import batch_writer, event_action, read_batches, ru
 #: How far back an answer looks, in microseconds.
 DAY = 24 * 3600 * 1_000_000
 
+#: Counted events that are summed together.
+ANSWER_EVENTS = 200_000
+
 #: Messages and requests have the same columns; a message covers one second and one point. ``at`` is in microseconds.
 ENTRY_COLUMNS = (
     "at", "is_request", "id", "action", "lo", "hi", "min_lon", "max_lon", "min_lat", "max_lat",
@@ -83,29 +86,40 @@ def unpacked(data: bytes) -> pd.DataFrame:
 
 
 def answers(requests: pd.DataFrame, messages: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """For each request, its cells with events."""
+    """For each request, its cells with events; a request looks only at the messages of its own day."""
     messages = messages.sort_values(["id", "at"], kind="stable")
     at, ids = messages["at"].to_numpy(), messages["id"].to_numpy()
     before = np.where(np.r_[False, ids[1:] == ids[:-1]], np.r_[0, at[:-1]], np.iinfo(np.int64).min)
-    second, lon, lat = (messages[name].to_numpy() for name in ("lo", "min_lon", "min_lat"))
-    acted = {action: (messages["action"] == action).to_numpy() for action in requests["action"].unique()}
-    for request in requests.itertuples():
+    order = np.argsort(at, kind="stable")
+    at, before = at[order], before[order]
+    second, lon, lat, passengers = (messages[name].to_numpy()[order] for name in ("lo", "min_lon", "min_lat", "passengers"))
+    acted = {action: (messages["action"] == action).to_numpy()[order] for action in requests["action"].unique()}
+    first, last = np.searchsorted(at, requests["at"] - DAY, "left"), np.searchsorted(at, requests["at"], "right")
+    found, waiting = [], 0
+    for request, day in zip(requests.itertuples(), map(slice, first, last)):
         # The first copy within the day is the one with no other since the day began.
-        counted = (
-            (at >= request.at - DAY) & (at <= request.at) & (before < request.at - DAY) & acted[request.action]
-            & (second >= request.lo) & (second <= request.hi)
-            & (lon >= request.min_lon) & (lon <= request.max_lon) & (lat >= request.min_lat) & (lat <= request.max_lat)
-        )
-        cells = pd.DataFrame(
-            {
-                "request_id": request.id,
-                "x_index": np.floor((lon[counted] - request.min_lon) / request.cell_width).astype("int32"),
-                "y_index": np.floor((lat[counted] - request.min_lat) / request.cell_height).astype("int32"),
-                "value": messages["passengers"].to_numpy()[counted],
-            }
+        counted = day.start + np.flatnonzero(
+            (before[day] < request.at - DAY) & acted[request.action][day]
+            & (second[day] >= request.lo) & (second[day] <= request.hi)
+            & (lon[day] >= request.min_lon) & (lon[day] <= request.max_lon)
+            & (lat[day] >= request.min_lat) & (lat[day] <= request.max_lat)
         )
-        grouped = cells.groupby(["request_id", "x_index", "y_index"])["value"].agg(events="size", value="sum")
-        yield grouped.reset_index()
+        x = np.floor((lon[counted] - request.min_lon) / request.cell_width).astype("int32")
+        y = np.floor((lat[counted] - request.min_lat) / request.cell_height).astype("int32")
+        found.append((np.full(counted.size, request.id), x, y, passengers[counted]))
+        waiting += counted.size
+        if waiting >= ANSWER_EVENTS:
+            yield cell_sums(found)
+            found, waiting = [], 0
+    if found:
+        yield cell_sums(found)
+
+
+def cell_sums(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Events and passengers per request and cell of whole requests' events."""
+    keys = ["request_id", "x_index", "y_index"]
+    events = pd.DataFrame(dict(zip([*keys, "value"], map(np.concatenate, zip(*found)))))
+    return events.groupby(keys)["value"].agg(events="size", value="sum").reset_index()
 
 
 def share_answers(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,16 @@ def test_one_feed_runs_ahead_and_the_job_stops(spark, sf0001, tmp_path, monkeypa
     job.run(*feeds())
     job.close(*feeds())
     assert spark_rows(job.answers(spark)) == want
+
+
+def test_many_requests_are_summed_together(monkeypatch):
+    # Made-up messages, one every six hours, and a request with each of them.
+    calls, cell_sums = [], liveanswers.cell_sums
+    monkeypatch.setattr(liveanswers, "cell_sums", lambda found: calls.append(len(found)) or cell_sums(found))
+    at = [i * liveanswers.DAY // 4 for i in range(100)]
+    place = {"action": "PICKUP", "min_lon": 0.5, "max_lon": 1.0, "min_lat": 0.5, "max_lat": 1.0, "cell_width": 1.0, "cell_height": 1.0}
+    messages = pd.DataFrame({"id": range(100), "at": at, "lo": 0, "hi": 0, "passengers": 2, **place})
+    requests = pd.DataFrame({"id": range(100), "at": at, "lo": 0, "hi": 0, "passengers": 0, **place})
+    found = pd.concat(liveanswers.answers(requests, messages)).sort_values("request_id")
+    assert calls == [100]
+    assert found["events"].tolist() == [1, 2, 3, 4] + [5] * 96 and (found["value"] == 2 * found["events"]).all()
