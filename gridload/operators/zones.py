@@ -1,7 +1,9 @@
 """Where riders go from one irregular zone of the city to another.
 
-Zones are polygons.  A point is tested only against the zones whose bounding
-box touches its tile of the map, with built-in array functions.
+Zones are polygons.  A point is tested only against the zones that reach into
+its tile of the map, with built-in array functions, and only against the edges
+that may lie on either side of it.  Most tiles have no such edge: they lie
+inside a zone as a whole.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from gridload.operators.load import passenger_sum
 #: Side of a tile in degrees.
 TILE = 0.004
 
+#: Keeps points at the border of a tile in it when coordinates are rounded.
+SLACK = 1e-9
+
 
 def usable_zones(zones: DataFrame) -> DataFrame:
     """Zones with at least three corners, all of them finite: zone_id, and ``edges`` as pairs of corners."""
@@ -25,14 +30,14 @@ def usable_zones(zones: DataFrame) -> DataFrame:
     return zones.where((F.size(corners) >= 3) & known).select("zone_id", "boundary", edges.alias("edges"))
 
 
-def inside(lon: Column, lat: Column, edges: Column) -> Column:
-    """Whether a point lies west of an odd number of edges."""
+def inside(lon: Column, lat: Column, edges: Column, passed: Column) -> Column:
+    """Whether a point lies west of an odd number of edges, ``passed`` of them known and the others to be tested."""
 
     def is_west(edge: Column) -> Column:
         a, b, c, d = edge["start"]["lon"], edge["start"]["lat"], edge["end"]["lon"], edge["end"]["lat"]
         return ((b > lat) != (d > lat)) & (lon < a + (lat - b) * (c - a) / F.nullif(d - b, F.lit(0.0)))
 
-    return F.size(F.filter(edges, is_west)) % 2 == 1
+    return (F.size(F.filter(edges, is_west)) + passed) % 2 == 1
 
 
 def tile(value: Column) -> Column:
@@ -40,13 +45,29 @@ def tile(value: Column) -> Column:
 
 
 def tiled_zones(zones: DataFrame, name: str) -> DataFrame:
-    """Usable zones once per tile that their bounding box touches, the zone's columns prefixed by ``name``."""
+    """Usable zones once per tile that they reach into, the zone's columns prefixed by ``name``.
+
+    ``edges`` are those to test for points of the tile, and ``passed`` counts
+    those that every point of the tile lies west of.
+    """
     axis = lambda field: F.transform("boundary", lambda p: p[field])
     span = lambda field: F.explode(F.sequence(tile(F.array_min(axis(field))), tile(F.array_max(axis(field)))))
+    west, east = F.col("tile_x") * TILE - SLACK, (F.col("tile_x") + 1) * TILE + SLACK
+    south, north = F.col("tile_y") * TILE - SLACK, (F.col("tile_y") + 1) * TILE + SLACK
+    least = lambda edge, field: F.least(edge["start"][field], edge["end"][field])
+    most = lambda edge, field: F.greatest(edge["start"][field], edge["end"][field])
+    is_near = lambda edge: (most(edge, "lat") >= south) & (least(edge, "lat") <= north) & (most(edge, "lon") >= west)
+    is_passed = lambda edge: (most(edge, "lat") > north) & (least(edge, "lat") < south) & (least(edge, "lon") > east)
     return (
         usable_zones(zones)
-        .select(F.col("zone_id").alias(f"{name}_zone"), F.col("edges").alias(f"{name}_edges"), "boundary", span("lon").alias("tile_x"))
-        .select(f"{name}_zone", f"{name}_edges", "tile_x", span("lat").alias("tile_y"))
+        .select(F.col("zone_id").alias(f"{name}_zone"), "edges", "boundary", span("lon").alias("tile_x"))
+        .select(f"{name}_zone", "edges", "tile_x", span("lat").alias("tile_y"))
+        .select(
+            f"{name}_zone", "tile_x", "tile_y",
+            F.filter("edges", lambda edge: is_near(edge) & ~is_passed(edge)).alias(f"{name}_edges"),
+            F.size(F.filter("edges", is_passed)).alias(f"{name}_passed"),
+        )
+        .where((F.size(f"{name}_edges") > 0) | (F.col(f"{name}_passed") % 2 == 1))
     )
 
 
@@ -63,7 +84,7 @@ def likely_destinations(trips: DataFrame, zones: DataFrame, most: int = 5) -> Da
         trips.where(F.col("pickup_datetime").isNotNull() & x.isNotNull() & y.isNotNull() & to_x.isNotNull() & to_y.isNotNull())
         .select(F.hour("pickup_datetime").alias("hour"), x, y, to_x, to_y, "passenger_count", tile(x).alias("tile_x"), tile(y).alias("tile_y"))
         .join(tiled_zones(zones, "from"), ["tile_x", "tile_y"])
-        .where(inside(x, y, F.col("from_edges")))
+        .where(inside(x, y, F.col("from_edges"), F.col("from_passed")))
     )
     # A second copy of each trip, without a tile, counts towards all trips that leave.
     arriving = leaving.select(
@@ -71,7 +92,7 @@ def likely_destinations(trips: DataFrame, zones: DataFrame, most: int = 5) -> Da
     ).withColumns({"tile_x": F.when(~F.col("is_total"), tile(to_x)), "tile_y": F.when(~F.col("is_total"), tile(to_y))})
     flows = (
         arriving.join(tiled_zones(zones, "to"), ["tile_x", "tile_y"], "left")
-        .where(F.col("is_total") | inside(to_x, to_y, F.col("to_edges")))
+        .where(F.col("is_total") | inside(to_x, to_y, F.col("to_edges"), F.col("to_passed")))
         .groupBy("from_zone", "hour", "to_zone")
         .agg(F.count("*").alias("trips"), passenger_sum("passenger_count").alias("passengers"))
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridload.model import NYC
-from gridload.operators import pooling, traveltimes, waits
+from gridload.operators import pooling, traveltimes, waits, zones
 from gridload.plans import core, movement
 from gridload.plans.movement_sql import REFERENCE_SQL
 from tests.compare import duckdb_rows, spark_rows
@@ -112,3 +112,12 @@ def test_routes_are_compared_without_sorting_them(spark, monkeypatch):
     line = spark.createDataFrame([(i, i + 1, 5) for i in range(3)], "start int, end int, seconds long")
     assert {(r.start, r.end, r.seconds) for r in traveltimes.shortest_routes(line, 4).collect()} == {(a, b, 5 * (b - a)) for a in range(4) for b in range(a + 1, 4)}
     assert len(plans) > 2 and not any("SortAggregate" in plan for plan in plans)
+
+
+def test_tiles_within_a_zone_have_no_edges_to_test(spark):
+    side = 10 * zones.TILE
+    corners = [(0.0, 0.0), (side, 0.0), (side, side), (0.0, side)]
+    square = spark.createDataFrame([(7, corners)], "zone_id long, boundary array<struct<lon: double, lat: double>>")
+    tiles = {(r.tile_x, r.tile_y): (len(r.from_edges), r.from_passed) for r in zones.tiled_zones(square, "from").collect()}
+    assert all(tiles[x, y] == (0, 1) for x in range(1, 9) for y in range(1, 9))
+    assert tiles[9, 5] == (1, 0)
