@@ -9,7 +9,8 @@ no pairs of trips are ever listed.
 Spots meet in buckets four times as wide as they may lie apart.  Each is
 looked for in the one bucket that holds it and looks into every bucket that
 its reach touches.  A crowded bucket is dealt into shares, each a join key of
-its own.
+its own.  Buckets go by the hash of their numbers: should two have the same,
+their spots are compared in vain.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ SHARE_SPOTS = 2_000
 SLACK = 1e-9
 
 SPOT = ["second", "from_lon", "from_lat", "to_lon", "to_lat"]
-BUCKET = [f"{name}_bucket" for name in SPOT]
+NUMBERS = [f"{name}_bucket" for name in SPOT]
 
 
 def poolable_trips_per_cell(trips: DataFrame, grid: Grid) -> DataFrame:
@@ -73,19 +74,21 @@ def spots_with_company(spots: DataFrame, grid: Grid) -> DataFrame:
     def bucket(name: str, offset: float = 0.0) -> Column:
         return F.floor((F.col(name) + offset) / (BUCKET_REACHES * reach[name]))
 
-    placed = spots.withColumns({b: bucket(name) for name, b in zip(SPOT, BUCKET)})
-    crowded = (
-        placed.groupBy(*BUCKET).agg(F.ceil(F.count("*") / SHARE_SPOTS).cast("int").alias("shares")).where("shares > 1")
+    placed = spots.withColumn("bucket", F.xxhash64(*(bucket(name) for name in SPOT)))
+    # One row for thousands of spots at most, so it is sent to them.
+    crowded = F.broadcast(
+        placed.groupBy("bucket").agg(F.ceil(F.count("*") / SHARE_SPOTS).cast("int").alias("shares")).where("shares > 1")
     )
     share = F.pmod(F.xxhash64(*SPOT), F.coalesce("shares", F.lit(1))).cast("int")
-    found = placed.join(crowded, BUCKET, "left").select(
-        *BUCKET, share.alias("share"), *(F.col(name).alias(f"near_{name}") for name in SPOT), "first_cab", "last_cab"
+    found = placed.join(crowded, "bucket", "left").select(
+        "bucket", share.alias("share"), *(F.col(name).alias(f"near_{name}") for name in SPOT), "first_cab", "last_cab"
     )
     looking = spots.select(*SPOT)
-    for name, b in zip(SPOT, BUCKET):
+    for name, b in zip(SPOT, NUMBERS):
         looking = looking.withColumn(b, F.explode(F.sequence(bucket(name, -reach[name] - SLACK), bucket(name, reach[name] + SLACK))))
     looking = (
-        looking.join(crowded, BUCKET, "left")
+        looking.select(*SPOT, F.xxhash64(*NUMBERS).alias("bucket"))
+        .join(crowded, "bucket", "left")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)))
         .drop("shares")
     )
@@ -93,7 +96,7 @@ def spots_with_company(spots: DataFrame, grid: Grid) -> DataFrame:
     for name in SPOT:
         near = near & (F.abs(F.col(name) - F.col(f"near_{name}")) <= reach[name])
     return (
-        looking.join(found, [*BUCKET, "share"])
+        looking.join(found, ["bucket", "share"])
         .where(near)
         .groupBy(*SPOT)
         .agg((F.min("first_cab") != F.max("last_cab")).alias("shared"))

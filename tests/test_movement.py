@@ -121,3 +121,16 @@ def test_tiles_within_a_zone_have_no_edges_to_test(spark):
     tiles = {(r.tile_x, r.tile_y): (len(r.from_edges), r.from_passed) for r in zones.tiled_zones(square, "from").collect()}
     assert all(tiles[x, y] == (0, 1) for x in range(1, 9) for y in range(1, 9))
     assert tiles[9, 5] == (1, 0)
+
+
+def test_only_the_meeting_of_spots_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(pooling, "SHARE_SPOTS", 1)
+    spots = spark.createDataFrame([(0, -73.97, 40.76, -73.97, 40.76, 1, "A", "A"), (9, -73.97, 40.76, -73.97, 40.76, 1, "B", "B")], [*pooling.SPOT, "trips", "first_cab", "last_cab"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        near = pooling.spots_with_company(spots, NYC)
+        assert near._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+        assert [r.shared for r in near.collect()] == [True, True]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
