@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from gridload.functions.parsing import truncated
+from gridload.operators import graphs
 from gridload.operators.graphs import flow_rank, hotspot_regions
 from gridload.operators.requests import answer_requests, load_factors_all_grids, request_documents
 from gridload.operators.windowsums import NO_CELL, window_sums
@@ -98,3 +99,18 @@ def test_windows_over_several_batches():
     batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + 2])], list("abcdef")) for i in range(0, len(rows), 2)]
     found = [tuple(row.values()) for batch in window_sums(batches) for row in batch.to_pylist()]
     assert sorted(found) == [(41, 3, 14), (42, 3, 31), (43, 4, 64)]
+
+
+def test_flows_stay_where_they_are_in_every_round(spark, monkeypatch):
+    plans, cut = [], graphs.cut
+    monkeypatch.setattr(graphs, "cut", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or cut(rows))
+    flows = [(0, 0, 1, 0, 5), (1, 0, 0, 0, 3)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        scores = flow_rank(spark.createDataFrame(flows, "from_x int, from_y int, to_x int, to_y int, passengers long"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [round(r.score, 9) for r in scores.collect()] == [0.5, 0.5]
+    rounds = [plan for plan in plans if "inflow" in plan]
+    assert rounds and all("BroadcastHashJoin" in plan for plan in rounds)
