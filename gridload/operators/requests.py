@@ -1,11 +1,12 @@
 """Logged load requests and the grid catalogue: validation and batch answers.
 
 Requests on one grid and action share a map.  Trip ends are placed on each map
-in use once, however many requests there are, and dealt out by cell.  A share
-of a map reads its trip ends cell by cell in order of time and adds up their
-passengers as it goes.  The answer of a request in a cell is the difference
-of two such sums, at the end and before the start of its window.  So the work
-grows with the trips and with the rows of the answers, not with their product.
+in use once, however many requests there are, listed by cell where they are
+read, and dealt out by cell.  A share of a map reads its lists cell by cell and
+adds up the passengers between the edges of all windows.  The answer of a
+request in a cell is the difference of two running sums, at the end and before
+the start of its window.  So the work grows with the trips and with the rows of
+the answers, not with their product.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from gridload.functions.grid import cell_index
 from gridload.functions.parsing import epoch_seconds, trimmed
 from gridload.functions.timepoint import parse_time_point
 from gridload.operators.trips import endpoints
-from gridload.operators.windowsums import NO_CELL, window_sums
+from gridload.operators.windowsums import NO_CELL, lists_by_cell, window_sums_of_lists
 from gridload.sinks.documents import document_json, load_factor_entries
 
 #: Parts that the cells of a map are dealt into; each reads all requests on the map.
@@ -127,7 +128,7 @@ def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) ->
     )
     windows = asked.join(maps.select("grid_name", "action", "map"), ["grid_name", "action"]).select(
         "map", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"), F.lit(NO_CELL).alias("cell"),
-        F.col("lo").alias("second"), F.col("hi").alias("until"), F.col("request_id").alias("amount"),
+        F.array("lo").alias("second"), F.col("hi").alias("until"), F.array("request_id").alias("amount"),
     )
     # Points beyond every index keep a place of their own.
     x, y = (
@@ -144,13 +145,14 @@ def answer_requests(trips: DataFrame, requests: DataFrame, grids: DataFrame) ->
             & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
         )
         .select("map", (x * 2**32 + y).alias("cell"), "second", F.coalesce("passengers", F.lit(0)).cast("bigint").alias("amount"))
+        .mapInArrow(lists_by_cell, "map int, cell bigint, second array<bigint>, amount array<bigint>")
         .select("map", F.pmod(F.hash("cell"), F.lit(SHARES)).alias("share"), "cell", "second", F.lit(0).cast("bigint").alias("until"), "amount")
     )
     answers = (
         windows.union(points)
         .repartition("map", "share")
-        .sortWithinPartitions("map", "share", "cell", "second")
-        .mapInArrow(window_sums, "request_id bigint, cell bigint, value bigint")
+        .sortWithinPartitions("map", "share", "cell")
+        .mapInArrow(window_sums_of_lists, "request_id bigint, cell bigint, value bigint")
     )
     x, y = F.shiftright(F.col("cell") + 1, 32), F.pmod(F.col("cell") + 1, F.lit(2**32)) - 1
     index = lambda number: F.nullif(number.cast("int"), F.lit(-1))

@@ -8,7 +8,7 @@ from gridload.functions.parsing import truncated
 from gridload.operators import graphs
 from gridload.operators.graphs import flow_rank, hotspot_regions
 from gridload.operators.requests import answer_requests, load_factors_all_grids, request_documents
-from gridload.operators.windowsums import NO_CELL, window_sums
+from gridload.operators.windowsums import LISTED, NO_CELL, lists_by_cell, window_sums, window_sums_of_lists
 
 import pytest
 
@@ -101,6 +101,27 @@ def test_windows_over_several_batches():
     assert sorted(found) == [(41, 3, 14), (42, 3, 31), (43, 4, 64)]
 
 
+def test_trip_ends_are_sent_as_lists_by_cell(tables):
+    plan = request_documents(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("window_sums_of_lists") < plan.index("RepartitionByExpression") < plan.index("lists_by_cell(")
+
+
+def test_lists_hold_every_amount_in_any_order_of_time():
+    # Made-up passengers of two maps, latest first, and more of one cell than a list holds.
+    import pyarrow as pa
+
+    many = LISTED + 100
+    columns = [[1] * many + [2, 1, 2], [3] * many + [3, 4, 3], [*range(many, 0, -1), 7, 8, 5], [1] * many + [10, 20, 30]]
+    rows = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.int64()] * 3])], ["map", "cell", "second", "amount"])
+    lists = [row for batch in lists_by_cell([rows[:50], rows[:0], rows[50:]]) for row in batch.to_pylist()]
+    assert len(lists) <= 5 and sum(len(row["amount"]) for row in lists) == many + 3
+    told = [(m, 0, NO_CELL, [lo], hi, [request]) for m, lo, hi, request in [(1, 5, 8, 41), (1, 0, many, 42), (2, 6, 7, 43), (2, 8, 9, 44)]]
+    sent = sorted(told + [(row["map"], 0, row["cell"], row["second"], 0, row["amount"]) for row in lists], key=lambda row: row[:3])
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*sent[i : i + 2])], list("abcdef")) for i in range(0, len(sent), 2)]
+    found = [tuple(row.values()) for batch in window_sums_of_lists(batches) for row in batch.to_pylist()]
+    assert sorted(found) == [(41, 3, 4), (41, 4, 20), (42, 3, many), (42, 4, 20), (43, 3, 10)]
+
+
 def test_flows_stay_where_they_are_in_every_round(spark, monkeypatch):
     plans, cut = [], graphs.cut
     monkeypatch.setattr(graphs, "cut", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or cut(rows))
