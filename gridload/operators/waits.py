next_fare_wait: send each trip once to its cab's days

Symptom: next_fare_wait shuffled about ten times what it reads, and typed and placed every trip twice.
Evidence: At 2 million trips, each trip was split into a pickup row and a drop-off row before it was sent to its cab's day (149 MB). A second pass over the distinct trips, read again from their shuffle (312 MB), only looked for each day's first pickup (66 MB written).
Fix: Trips go to their cab's days whole and are split there. The day's first pickups come from the same shuffled rows, so Spark reuses that exchange. Days still divide a cab with very many trips.
Effect: at 1 GB of input CPU 1332 -> 966 s, shuffle 6.56 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6537 -> 4401 s, shuffle 38.61 -> 31.55 GB, spill 17.60 -> 16.38 GB, read 3.98 -> 3.98 GB, longest task 65 -> 51 s, peak JVM execution memory of a task 885 -> 1208 MB; with hot keys, at 1 GB of input CPU 1218 -> 944 s, shuffle 6.07 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -4,7 +4,8 @@ The next fare is a forward as-of join: for every drop-off, the cab's earliest
 pickup at or after it.  One cab may hold a large share of all trips, so its
 history is cut into days.  Within a day one pass backwards in time carries the
 nearest pickup along; only what a day cannot answer is looked up in the first
-pickups of the cab's later days.
+pickups of the cab's later days.  Trips are sent to their cab's days whole, and
+both steps start from there.
 """
 
 from __future__ import annotations
@@ -21,14 +22,18 @@ from gridload.operators.trips import cab
 DAY_SECONDS = 86_400
 
 
+def day_of(second: str) -> Column:
+    """Days since 1970 of an epoch second."""
+    return F.floor(F.col(second) / DAY_SECONDS)
+
+
 def next_pickups(moments: DataFrame) -> DataFrame:
-    """Add ``next_second`` to rows of cab, second, pickups and own_pickups.
+    """Add ``next_second`` to rows of cab, day, second, pickups and own_pickups.
 
     A row may stand for a pickup (``pickups`` is 1), a drop-off (0) or both.
     ``own_pickups`` is how many pickups in that very second belong to the
     row's own trip and cannot be its next fare.
     """
-    moments = moments.withColumn("day", F.floor(F.col("second") / DAY_SECONDS))
     pickup = F.when(F.col("pickups") > 0, F.col("second"))
     backwards = Window.partitionBy("cab", "day").orderBy(F.desc("second"))
     others_now = F.sum("pickups").over(backwards.rangeBetween(0, 0)) - F.col("own_pickups")
@@ -54,23 +59,31 @@ def next_fare_wait(trips: DataFrame, grid: Grid) -> DataFrame:
     that at least half of the waits do not exceed.
     """
     start, end = epoch_seconds("pickup_datetime"), epoch_seconds("dropoff_datetime")
-    counts = F.coalesce((end >= start) & in_grid_box("dropoff_longitude", "dropoff_latitude", grid), F.lit(False))
+    counts = (end >= start) & in_grid_box("dropoff_longitude", "dropoff_latitude", grid)
+    ends = trips.select(
+        cab().alias("cab"),
+        start.alias("start"),
+        F.when(counts, end).alias("end"),
+        x_index("dropoff_longitude", grid).alias("x_index"),
+        y_index("dropoff_latitude", grid).alias("y_index"),
+    ).where("cab is not null and start is not null")
+    days = F.array_distinct(F.array(day_of("start"), F.coalesce(day_of("end"), day_of("start"))))
+    by_day = ends.withColumn("day", F.explode(days)).repartition("cab", "day")
 
-    def moment(second: Column, pickups: int, own: Column, dropoff: bool) -> Column:
-        given = lambda value, kind: (value if dropoff else F.lit(None)).cast(kind)
+    # The cell is part of a moment, so that both steps of next_pickups read the same columns and trips are sent once.
+    def moment(second: str, pickups: int, own: Column) -> Column:
         return F.struct(
-            second.alias("second"),
+            F.col(second).alias("second"),
             F.lit(pickups).alias("pickups"),
             own.cast("int").alias("own_pickups"),
-            given(x_index("dropoff_longitude", grid), "int").alias("x_index"),
-            given(y_index("dropoff_latitude", grid), "int").alias("y_index"),
-            given(F.hour("dropoff_datetime"), "int").alias("hour"),
+            "x_index",
+            "y_index",
         )
 
-    pickup = F.when(start.isNotNull(), moment(start, 1, F.lit(0), False))
-    dropoff = F.when(counts, moment(end, 0, start == end, True))
-    moments = trips.select(cab().alias("cab"), F.explode(F.array(pickup, dropoff)).alias("moment")).where("moment is not null")
-    waits = next_pickups(moments.select("cab", "moment.*")).where("hour is not null")
+    both = F.array(moment("start", 1, F.lit(0)), moment("end", 0, F.col("start") == F.col("end")))
+    moments = by_day.select("cab", "day", F.inline(both)).where(day_of("second") == F.col("day"))
+    waits = next_pickups(moments).where("pickups = 0")
+    waits = waits.withColumn("hour", F.floor(F.pmod("second", F.lit(DAY_SECONDS)) / 3600).cast("int"))
     waits = waits.withColumn("wait", F.col("next_second") - F.col("second"))
     return group_medians(waits, ["x_index", "y_index", "hour"], "wait").withColumnsRenamed(
         {"rows": "trips", "values": "with_next", "median": "median_wait_sec"}

@@ -61,6 +61,31 @@ def test_waits_over_midnight_and_trips_without_length(spark):
     assert {(r.hour, r.trips, r.with_next, r.median_wait_sec) for r in found.collect()} == {(23, 1, 1, 86_400 + 3_005), (0, 2, 2, 0), (9, 1, 0, None)}
 
 
+def test_waits_of_trips_with_missing_or_odd_fields(spark):
+    # Made-up trips: one that comes twice, and ones without a cab, a pickup time, a drop-off time, an order or a place on the map.
+    rows = [
+        ("A1", "2013-01-01 08:00:00", "2013-01-01 08:10:00", -73.97, 40.76),
+        ("A1", "2013-01-01 08:00:00", "2013-01-01 08:10:00", -73.97, 40.76),
+        (None, "2013-01-01 08:00:00", "2013-01-01 08:10:00", -73.97, 40.76),
+        (None, "2013-01-01 08:12:00", "2013-01-01 08:20:00", -73.97, 40.76),
+        ("A1", None, "2013-01-01 08:11:00", -73.97, 40.76),
+        ("A1", "2013-01-02 10:00:00", None, -73.97, 40.76),
+        ("A1", "2013-01-03 11:00:00", "2013-01-01 11:00:00", -73.97, 40.76),
+        ("A1", "2013-01-03 12:00:00", "2013-01-04 12:30:00", 0.0, 0.0),
+        ("A1", "2013-01-03 13:00:00", "2013-01-05 13:30:00", None, 40.76),
+        ("A1", "1969-12-30 22:00:00", "1969-12-31 23:00:00", -73.97, 40.76),
+    ]
+    found = waits.next_fare_wait(made_up_trips(spark, rows), NYC)
+    until_2013 = 15_706 * 86_400 + 9 * 3_600
+    assert {(r.hour, r.trips, r.with_next, r.median_wait_sec) for r in found.collect()} == {(8, 2, 2, 93_000), (23, 1, 1, until_2013)}
+
+
+def test_trips_are_sent_to_their_cabs_days_once(spark):
+    found = waits.next_fare_wait(made_up_trips(spark, [("A1", "2013-01-01 23:00:00", "2013-01-02 00:10:00", -73.97, 40.76)]), NYC)
+    assert len(found.collect()) == 1
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_adaptive_cells_cover_the_map_and_keep_the_totals(spark, sf001):
     cells = movement.adaptive_demand_cells(spark, sf001)
     area, pickups, passengers = cells.agg(F.sum(F.expr("pow(0.25D, level)")), F.sum("pickups"), F.sum("passengers")).first()
