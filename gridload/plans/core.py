bbox_filter_both: read each field's text once per trip

Symptom: bbox_filter_both, a plain filter, used more CPU for a trip than jobs that join and sort.
Evidence: Spark copied the reading of a coordinate's text into every comparison of the filter, several times each, so a trip on the map ran over thirty regular expressions for seven fields. The generated method grew to 13,401 bytes, beyond the 8,000 that the JVM compiles.
Fix: The seven fields are worked out once per row with read_once, as the trip index and the movement jobs do, and then filtered. The generated method has 2,754 bytes.
Effect: at 1 GB of input CPU 1063 -> 292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 81 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6282 -> 1223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 160 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1055 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -153,7 +153,9 @@ def pickup_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def both_ends_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trip_ops.load_fields(trip_ops.both_in_box(trips(spark, tables_dir), NYC))
+    """Trips that start and end on the map; each field's text is read once, for the filter and the result."""
+    fields = read_once(trips(spark, tables_dir), *LOAD_FIELDS)
+    return trip_ops.load_fields(trip_ops.both_in_box(fields, NYC))
 
 
 def pickup_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:

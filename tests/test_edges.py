@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gridload.functions.grid import x_index, y_index
 from gridload.functions.parsing import epoch_seconds, parse_double, parse_timestamp, parse_whole_number
 from gridload.functions.timepoint import parse_time_point
-from gridload.model import NYC, RAW_TRIP_SCHEMA, Grid, Request
+from gridload.model import LOAD_FIELDS, NYC, RAW_TRIP_SCHEMA, Grid, Request
 from gridload.operators.heatmap import dense_grid, heatmap_cells, intensity, max_load
 from gridload.operators.load import load_factors
+from gridload.plans.core import both_ends_in_box
 from gridload.sinks.documents import load_factors_document
 from gridload.sources.trips import typed_trips
 
@@ -150,3 +151,23 @@ def test_form_time_rolls_over(spark):
 def test_invalid_parameters_raise(make):
     with pytest.raises(ValueError):
         make()
+
+
+def test_trips_on_the_map_have_four_readable_coordinates_in_the_box(spark, tmp_path):
+    inside, east, north = ("-73.97", " 40.76 "), "-73.711999", "40.909601"
+    trips = [
+        ("2013-01-04 12:00:00", "1", *inside, "2013-01-04 12:10:00", *inside),
+        ("2013-01-04 12:00:00", "1", *inside, "2013-01-04 12:10:00", *inside),
+        ("not a time", None, "-7.397e1", "40.76", None, east, north),
+        ("2013-01-04 12:00:00", "2", *inside, "2013-01-04 12:10:00", "-73.711998", "40.909602"),
+        *(("2013-01-04 12:00:00", "3", *inside, "2013-01-04 12:10:00", odd, "40.76") for odd in (None, "", "NaN", "-73.97d", "1e400", "-1e400", "0")),
+        *(("2013-01-04 12:00:00", "3", "-73.97", odd, "2013-01-04 12:10:00", *inside) for odd in (None, "", "NaN", "40.76f", "1e400", "-1e400", "0")),
+    ]
+    _raw(spark, trips).write.parquet(f"{tmp_path}/trip_records.parquet")
+    found = both_ends_in_box(spark, str(tmp_path)).select("passenger_count", "pickup_longitude", "dropoff_longitude", "dropoff_latitude")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, -73.97, -73.97, 40.76)] * 2 + [(None, -73.97, float(east), float(north))]
+
+
+def test_trips_on_the_map_are_found_reading_each_field_once(spark, sf0001):
+    plan = both_ends_in_box(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert {field: plan.count(f"regexp_extract({field}#") for field in LOAD_FIELDS} == dict.fromkeys(LOAD_FIELDS, 1)
