trips_incremental_ingest: find ingested files by name, write new trips in place

Symptom: Each arrival of trip files read trips that the table already held, and once the table was large it also shuffled the whole arrival.
Evidence: The files in the table were found by reading its trips. Spark took that list to be as large as the table and sorted the arrival by source file to join it: 328 MB shuffled at 2 million trips, with each source file in a single task.
Fix: The file names come from a listing of the table's files, without opening them. Only these names, one per file, are sent to the tasks, and new trips are written where they are read. A source file read by several tasks now becomes several part files.
Effect: at 1 GB of input CPU 840 -> 598 s, shuffle 4.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.14 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 151 -> 302 MB; at 6 GB of input CPU 3908 -> 3330 s, shuffle 24.29 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.79 -> 17.23 GB, longest task 15 -> 32 s, peak JVM execution memory of a task 302 -> 503 MB; with hot keys, at 1 GB of input CPU 876 -> 803 s, shuffle 3.82 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.13 GB, longest task 13 -> 28 s, peak JVM execution memory of a task 151 -> 369 MB.

@@ -31,13 +31,21 @@ from gridload.sources.trips import typed_trips
 
 TRIP_COLUMNS = [f.name for f in TYPED_TRIP_SCHEMA.fields]
 
+# What Spark's binaryFile source gives for every file of a folder, besides the columns in folder names.
+LISTING_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def ingested_files(spark: SparkSession, table_path: str) -> DataFrame:
-    """Source files already in the typed trip table (one row each)."""
+    """Source files already in the typed trip table (one row each).
+
+    They are the names of the table's folders, so its data files are listed
+    but not read.
+    """
     table = read_if_present(spark, table_path, TYPED_TRIP_SCHEMA)
-    if table is None:
+    if table is None or not table.inputFiles():
         return spark.createDataFrame([], "source_file string")
-    return table.select("source_file").distinct()
+    listing = spark.read.format("binaryFile").schema(f"{LISTING_FIELDS}, source_file string").load(table_path)
+    return listing.select("source_file").distinct()
 
 
 def write_typed_trips(raw: DataFrame, table_path: str) -> None:
@@ -57,9 +65,13 @@ def write_typed_trips(raw: DataFrame, table_path: str) -> None:
 
 
 def ingest_trip_files(raw_batch: DataFrame, table_path: str) -> None:
-    """Append the typed rows of every file in ``raw_batch`` that the table does not hold yet."""
+    """Append the typed rows of every file in ``raw_batch`` that the table does not hold yet.
+
+    Only the names of the table's files are sent to the tasks, one per file
+    however many trips it has; trips are written where they are read.
+    """
     spark = raw_batch.sparkSession
-    new = raw_batch.join(ingested_files(spark, table_path), "source_file", "left_anti")
+    new = raw_batch.join(F.broadcast(ingested_files(spark, table_path)), "source_file", "left_anti")
     write_typed_trips(new, table_path)
 
 
